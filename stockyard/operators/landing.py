@@ -42,12 +42,19 @@ def required_for(source_file: Column) -> Column:
     )
 
 
-def header_checks(lines: DataFrame) -> DataFrame:
-    """One row per file: header_columns, extra_columns, missing_column (first absent)."""
+def header_checks(lines: DataFrame, required: Sequence[str] | None = None) -> DataFrame:
+    """One row per file: header_columns, extra_columns, missing_column (first absent).
+
+    The required names follow the file's folder (see required_for) unless
+    ``required`` is given.
+    """
     headers = lines.where(F.col("line_no") == 1).select(
         "source_file", F.split(strip_line_end(F.col("line")), ",", -1).alias("header")
     )
-    required = required_for(F.col("source_file"))
+    if required is None:
+        required = required_for(F.col("source_file"))
+    else:
+        required = F.array(*[F.lit(c) for c in required])
     return headers.select(
         "source_file",
         F.size("header").cast("int").alias("header_columns"),
@@ -95,7 +102,7 @@ def bar_values(symbol_field: str = "stock_symbol") -> list[Column]:
 
 
 def clean_yearly_files(
-    lines: DataFrame, per_symbol: bool = True, hot_rows: int = DEFAULT_HOT_ROWS
+    lines: DataFrame, per_symbol: bool = True, hot_rows: int = DEFAULT_HOT_ROWS, prefix: str = YEARLY_PREFIX
 ) -> DataFrame:
     """Validate, parse and clean the landed yearly files.
 
@@ -104,8 +111,8 @@ def clean_yearly_files(
     takes the last non-null value of its column from an earlier kept line of
     the same file and symbol (``per_symbol``) or of the same file.
     """
-    yearly = files_under(lines, YEARLY_PREFIX)
-    checks = header_checks(yearly).where(F.col("missing_column").isNull())
+    yearly = files_under(lines, prefix)
+    checks = header_checks(yearly, BAR_COLUMNS).where(F.col("missing_column").isNull())
     rows = data_fields(yearly, checks).where("fields_match")
     bars = rows.select(*bar_values()).where(
         F.col("date").isNotNull() & F.col("stock_symbol").isNotNull() & (F.col("stock_symbol") != "")

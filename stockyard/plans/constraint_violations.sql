@@ -26,13 +26,13 @@ FROM g
 
 ), r AS (
   SELECT *,
-         round(CAST(CAST(annual_avg_price AS VARCHAR) AS DECIMAL(38,18)), 4) AS r_annual_avg_price,
-         round(CAST(CAST(annual_volatility AS VARCHAR) AS DECIMAL(38,18)), 6) AS r_annual_volatility,
-         round(CAST(CAST(annual_max_price AS VARCHAR) AS DECIMAL(38,18)), 4) AS r_annual_max_price,
-         round(CAST(CAST(annual_min_price AS VARCHAR) AS DECIMAL(38,18)), 4) AS r_annual_min_price,
-         round(CAST(CAST(price_range AS VARCHAR) AS DECIMAL(38,18)), 4) AS r_price_range,
-         round(CAST(CAST(annual_cumulative_return AS VARCHAR) AS DECIMAL(38,18)), 6) AS r_annual_cumulative_return,
-         round(CAST(CAST(annual_end_performance AS VARCHAR) AS DECIMAL(38,18)), 6) AS r_annual_end_performance
+         round(TRY_CAST(printf('%.15g', annual_avg_price) AS DECIMAL(38,18)), 4) AS r_annual_avg_price,
+         round(TRY_CAST(printf('%.15g', annual_volatility) AS DECIMAL(38,18)), 6) AS r_annual_volatility,
+         round(TRY_CAST(printf('%.15g', annual_max_price) AS DECIMAL(38,18)), 4) AS r_annual_max_price,
+         round(TRY_CAST(printf('%.15g', annual_min_price) AS DECIMAL(38,18)), 4) AS r_annual_min_price,
+         round(TRY_CAST(printf('%.15g', price_range) AS DECIMAL(38,18)), 4) AS r_price_range,
+         round(TRY_CAST(printf('%.15g', annual_cumulative_return) AS DECIMAL(38,18)), 6) AS r_annual_cumulative_return,
+         round(TRY_CAST(printf('%.15g', annual_end_performance) AS DECIMAL(38,18)), 6) AS r_annual_end_performance
   FROM i
 ), v AS (
   SELECT *, list_filter([
