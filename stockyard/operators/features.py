@@ -132,12 +132,37 @@ def finite_rows(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     return features.where(ok)
 
 
+def _labelled_rows(history: DataFrame, whole_table: bool, hot_rows: int) -> DataFrame:
+    """History rows with daily_return, volume_change and cumulative_return.
+
+    Per symbol, the volume fill, the adjusted-close fill and the running sum
+    share one block assignment, segment and order, so they run as one
+    blocked pass: one hot-block count, one window partitioning and one carry
+    join per scan instead of one set per feature.
+    """
+    order = packed_order("date", "row_id")
+    coarse, fine = history_blocks("row_id", hot_rows)
+    rows = intraday_columns(history)
+    fills = ["volume", "_adj"]
+    if whole_table:
+        wide = {"_blk_year": F.year("date"), "_blk_symbol": F.col("stock_symbol")}
+        rows = volume_change(rows, [], order, wide, fine, hot_rows)
+        fills = ["_adj"]
+    rows = rows.withColumn("_adj", nan_to_null("adj_close"))
+    blocks = assign_blocks(rows, ["stock_symbol"], coarse, fine, hot_rows)
+    filled = fill_forward(blocks, order, fills).frame
+    filled = filled.withColumn("day_return", ratio_change(F.col("_adj_filled"), F.col("_adj_prev")))
+    if not whole_table:
+        filled = filled.withColumn("volume_change", ratio_change(F.col("volume_filled"), F.col("volume_prev")))
+    summed = running_sum(type(blocks)(filled, blocks.segment, blocks.columns), order, "day_return", "cumulative_return")
+    return summed.frame
+
+
 def training_features(
     history: DataFrame, whole_table: bool = False, hot_rows: int = DEFAULT_HOT_ROWS
 ) -> DataFrame:
     """Annual features and label per (stock_symbol, year) of the history."""
-    daily = daily_features(history, whole_table=whole_table, hot_rows=hot_rows)
-    labelled = cumulative_return(daily, hot_rows=hot_rows)
+    labelled = _labelled_rows(history, whole_table, hot_rows)
     annual = annual_features(labelled, ["stock_symbol"], packed_order("date", "row_id"))
     annual = annual.select("stock_symbol", "year", *FEATURE_COLUMNS, LABEL_COLUMN)
     return finite_rows(annual, FEATURE_COLUMNS + [LABEL_COLUMN])
