@@ -22,9 +22,14 @@ RECOMMENDED = {
 
 
 def ensure_settings(spark: SparkSession) -> None:
-    """Apply RECOMMENDED settings that the session does not set already."""
+    """Apply RECOMMENDED settings that the session was not launched with.
+
+    Most of these keys have built-in defaults, so the launch configuration,
+    not the runtime value, tells whether the caller chose one.
+    """
+    launched = spark.sparkContext.getConf()
     for key, value in RECOMMENDED.items():
-        if spark.conf.get(key, None) is None:
+        if not launched.contains(key):
             spark.conf.set(key, value)
 
 
