@@ -1,4 +1,4 @@
--- Export lines the raw table can store; id is the stored maximum plus line_id.
+-- Export lines the raw table can store; id is the stored maximum plus the line_id rank offset (smallest export line = maximum + 1).
 WITH l AS (
   SELECT line_id, source_file, line_no, regexp_replace(line, '\r$', '') AS line
   FROM landing_lines
@@ -25,7 +25,7 @@ WITH l AS (
          CASE WHEN regexp_full_match(open_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(open_t AS DOUBLE) WHEN open_t = 'inf' THEN 'inf'::DOUBLE WHEN open_t = '-inf' THEN '-inf'::DOUBLE END AS open, CASE WHEN regexp_full_match(high_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(high_t AS DOUBLE) WHEN high_t = 'inf' THEN 'inf'::DOUBLE WHEN high_t = '-inf' THEN '-inf'::DOUBLE END AS high, CASE WHEN regexp_full_match(low_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(low_t AS DOUBLE) WHEN low_t = 'inf' THEN 'inf'::DOUBLE WHEN low_t = '-inf' THEN '-inf'::DOUBLE END AS low, CASE WHEN regexp_full_match(close_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(close_t AS DOUBLE) WHEN close_t = 'inf' THEN 'inf'::DOUBLE WHEN close_t = '-inf' THEN '-inf'::DOUBLE END AS close, CASE WHEN regexp_full_match(adj_close_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(adj_close_t AS DOUBLE) WHEN adj_close_t = 'inf' THEN 'inf'::DOUBLE WHEN adj_close_t = '-inf' THEN '-inf'::DOUBLE END AS adj_close,
          TRY_CAST(trunc(CASE WHEN regexp_full_match(volume_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(volume_t AS DOUBLE) WHEN volume_t = 'inf' THEN 'inf'::DOUBLE WHEN volume_t = '-inf' THEN '-inf'::DOUBLE END) AS BIGINT) AS volume, file_name_t AS file_name
   FROM m
-), top AS (SELECT coalesce(max(id), 0) AS max_id FROM stock_bars_raw)
-SELECT max_id + line_id AS id, source_file, line_no, date, open, high, low, close, adj_close, volume, file_name
-FROM p, top
+), top AS (SELECT coalesce(max(id), 0) AS max_id FROM stock_bars_raw), first AS (SELECT min(line_id) AS min_line_id FROM p)
+SELECT max_id + line_id - min_line_id + 1 AS id, source_file, line_no, date, open, high, low, close, adj_close, volume, file_name
+FROM p, top, first
 WHERE fields_match AND date IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND adj_close IS NOT NULL AND volume IS NOT NULL AND file_name IS NOT NULL AND file_name <> ''

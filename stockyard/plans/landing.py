@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import packed_order
@@ -43,16 +43,19 @@ def bulk_load_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_load(lines: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split export lines into (loaded rows, quarantined lines with a reason).
 
-    ``id`` is the stored maximum plus the line's unique line_id, so it is
-    unique and above every stored id without numbering rows one by one.
+    ``id`` is the stored maximum plus the line's unique line_id, offset so
+    the smallest export line gets maximum + 1: unique and above every stored
+    id without numbering rows one by one.
     """
     parsed = landing.parse_exports(lines)
-    top = one_row(raw.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id")))
+    stored = one_row(raw.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id")))
+    first = one_row(parsed.agg(F.min("line_id").alias("_min_line_id")))
     loaded = (
         parsed.where("complete")
-        .crossJoin(top)
+        .crossJoin(stored)
+        .crossJoin(first)
         .select(
-            (F.col("_max_id") + F.col("line_id")).alias("id"),
+            (F.col("_max_id") + F.col("line_id") - F.col("_min_line_id") + 1).alias("id"),
             "source_file",
             "line_no",
             "date",
@@ -65,14 +68,24 @@ def bulk_load(lines: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
             "file_name",
         )
     )
-    quarantine = parsed.where(~F.col("complete")).select(
-        "source_file",
-        "line_no",
+    quarantine = parsed.where(~F.col("complete")).select("source_file", "line_no", quarantine_reason().alias("reason"))
+    return loaded, quarantine
+
+
+def quarantine_reason() -> Column:
+    """The first rule an export line breaks, in the order the load checks them."""
+    return (
         F.when(~F.col("fields_match"), F.lit("field_count"))
+        .when(F.col("date").isNull(), F.lit("bad_date"))
+        .when(F.col("file_name").isNull() | (F.col("file_name") == ""), F.lit("missing_file_name"))
         .otherwise(F.lit("missing_value"))
-        .alias("reason"),
     )
-    return loaded, quarantine
+
+
+def bulk_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export data lines the raw table cannot store, each with one reason."""
+    _, quarantine = bulk_load(_lines(spark, data_dir), read_table(spark, data_dir, "stock_bars_raw"))
+    return quarantine
 
 
 def load_exports_into_raw(spark: SparkSession, lines: DataFrame, raw_path: str, quarantine_path: str) -> int:

@@ -9,6 +9,7 @@ CASES = [
     ("clean_landed_files_file_order", landing.clean_landed_files_file_order, ["source_file", "line_no"]),
     ("null_counts_before_after", landing.null_counts_before_after, ["column_name"]),
     ("bulk_load_raw_bars", landing.bulk_load_raw_bars, ["source_file", "line_no"]),
+    ("bulk_load_rejects", landing.bulk_load_rejects, ["source_file", "line_no"]),
     ("scoring_features", landing.scoring_features, ["source_file", "stock_symbol", "year"]),
     ("scoring_features_file_order", landing.scoring_features_file_order, ["source_file", "stock_symbol", "year"]),
     ("annual_insights_file_only", landing.file_only_insights, ["source_file", "stock_symbol", "year"]),
@@ -22,3 +23,27 @@ CASES = [
 def test_matches_reference_sql(spark, request, name, job, key, which):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(reference_sql(name), data_dir), key, rel=1e-7)
+
+
+def test_every_export_line_is_loaded_or_quarantined_once(spark):
+    # Made-up export lines for the test, one per outcome.
+    header = "date,open,high,low,close,adj_close,volume,file_name"
+    texts = [
+        header,
+        "2001-01-02,1,2,0.5,1.5,1.5,100,AAA",
+        "2001-01-03,1,2,0.5,1.5",
+        "2001-02-30,1,2,0.5,1.5,1.5,100,AAA",
+        "2001-01-04,1,2,0.5,1.5,1.5,100,",
+        "2001-01-05,1,2,nan,1.5,1.5,100,AAA",
+        "2001-01-08,inf,2,0.5,1.5,1.5,1200.0,AAA\r",
+    ]
+    rows = [(-5 + i, "exports/a.csv", i + 1, t) for i, t in enumerate(texts)]
+    rows.append((100, "exports/notes.txt", 1, "not an export"))
+    lines = spark.createDataFrame(rows, "line_id BIGINT, source_file STRING, line_no INT, line STRING")
+    raw = spark.createDataFrame([(7, "2000-01-03")], "id BIGINT, date STRING")
+    loaded, quarantine = landing.bulk_load(lines, raw)
+    got = {r.line_no: r.id for r in loaded.collect()}
+    assert sorted(got) == [2, 7]
+    assert min(got.values()) > 7 and len(set(got.values())) == 2
+    reasons = {r.line_no: r.reason for r in quarantine.collect()}
+    assert reasons == {3: "field_count", 4: "bad_date", 5: "missing_file_name", 6: "missing_value"}
