@@ -158,20 +158,24 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("complete", F.col("fields_match") & complete)
 
 
-def file_ranks(lines: DataFrame) -> DataFrame:
-    """(source_file, file_rank): files numbered in name order.
+def file_offsets(lines: DataFrame) -> DataFrame:
+    """(source_file, file_offset): the sum of the largest line numbers of the
+    files before it in name order.
 
-    One row per file; the numbering window runs over that small table only.
+    ``file_offset + line_no`` then orders lines by (source_file, line_no) and
+    is unique, and it grows only by the lines a batch holds.  One row per
+    file; the running sum runs over that small table only.
     """
     from pyspark.sql import Window
 
-    files = lines.select("source_file").distinct()
-    return files.withColumn("file_rank", F.dense_rank().over(Window.orderBy("source_file")).cast("long"))
+    files = lines.groupBy("source_file").agg(F.max("line_no").cast("long").alias("_last_line"))
+    before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    return files.select("source_file", F.coalesce(F.sum("_last_line").over(before), F.lit(0)).alias("file_offset"))
 
 
-def line_order(file_rank: Column, line_no: Column) -> Column:
-    """A BIGINT ordering lines by (source_file, line_no) given the file's rank."""
-    return F.shiftleft(file_rank.cast("long"), 31) + line_no.cast("long")
+def line_order(file_offset: Column, line_no: Column) -> Column:
+    """A BIGINT ordering lines by (source_file, line_no) given the file's offset."""
+    return file_offset.cast("long") + line_no.cast("long")
 
 
 def dated_line_order(date: Column, line_no: Column) -> Column:

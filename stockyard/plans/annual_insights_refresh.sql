@@ -38,10 +38,12 @@ SELECT source_file, line_no, date,
        stock_symbol
 FROM k
 WINDOW w AS (PARTITION BY source_file, stock_symbol ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-), ranks AS (
-  SELECT source_file, dense_rank() OVER (ORDER BY source_file) AS file_rank FROM (SELECT DISTINCT source_file FROM c)
+), offsets AS (
+  SELECT source_file,
+         coalesce(sum(last_line) OVER (ORDER BY source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS file_offset
+  FROM (SELECT source_file, CAST(max(line_no) AS BIGINT) AS last_line FROM c GROUP BY source_file)
 ), o AS (
-  SELECT c.*, (CAST(file_rank AS BIGINT) << 31) + line_no AS lo FROM c JOIN ranks USING (source_file)
+  SELECT c.*, file_offset + line_no AS lo FROM c JOIN offsets USING (source_file)
 ), firsts AS (
   SELECT stock_symbol, date, min(lo) AS lo FROM o GROUP BY stock_symbol, date
 ), chosen AS (
