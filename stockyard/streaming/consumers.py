@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from stockyard.functions.columns import nan_to_null
 from stockyard.operators.insights import finish_annual_insights, insight_aggregates
 from stockyard.schemas import NUMERIC_COLUMNS
-from stockyard.streaming.merge import first_by, merge_by_year, replace_keys
+from stockyard.streaming.merge import merge_by_year, merge_first_by_year, replace_keys
 from stockyard.streaming.router import accepted_bars
 
+HISTORY_KEY = ["stock_symbol", "date"]
+HISTORY_ORDER = ["msg_ts", "topic_partition", "msg_offset"]
 HISTORY_COLUMNS = ["stock_symbol", "date", *NUMERIC_COLUMNS, "year", "topic_partition", "msg_offset"]
 HISTORY_SCHEMA = (
     "stock_symbol STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, adj_close DOUBLE, "
@@ -32,10 +34,8 @@ INSIGHTS_SCHEMA = (
 
 def land_history(spark: SparkSession, stream: DataFrame, history_dir: str, checkpoint: str, until_caught_up=True):
     """Land accepted bars into a history with one row per (stock_symbol, date)."""
-    combine = first_by(["stock_symbol", "date"], ["msg_ts", "topic_partition", "msg_offset"])
-
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_by_year(spark, batch, history_dir, HISTORY_SCHEMA, combine)
+        merge_first_by_year(spark, batch, history_dir, HISTORY_SCHEMA, HISTORY_KEY, HISTORY_ORDER)
 
     writer = accepted_bars(stream).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, until_caught_up)

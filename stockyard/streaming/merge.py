@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_partitions(spark: SparkSession, path: str, years: DataFrame, schema: str) -> DataFrame | None:
+def read_partitions(spark: SparkSession, path: str, years: Sequence[int], schema: str) -> DataFrame | None:
+    """The stored rows of the given years; the literal year list prunes the
+    table's year partitions, so other years are not read at all."""
     try:
         stored = spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
-    return stored.join(F.broadcast(years), on="year", how="left_semi")
+    return stored.where(F.col("year").isin(list(years)))
 
 
 def merge_by_year(
@@ -37,7 +39,8 @@ def merge_by_year(
     """
     columns = [f.strip().split(" ")[0] for f in schema.split(",")]
     fixed = batch.select(*columns).checkpoint()
-    years = fixed.select("year").distinct()
+    # Distinct years are bounded by the calendar span of the batch.
+    years = sorted({r[0] for r in fixed.select("year").distinct().collect() if r[0] is not None})
     stored = read_partitions(spark, path, years, schema)
     merged = combine(None if stored is None else stored.select(*columns), fixed).select(*columns).checkpoint()
     (
@@ -48,6 +51,32 @@ def merge_by_year(
     )
 
 
+def merge_first_by_year(
+    spark: SparkSession, batch: DataFrame, path: str, schema: str, keys: Sequence[str], order: Sequence[str]
+) -> None:
+    """Keep, per key, the row first in ``order`` across the table and the batch.
+
+    Most batches only add keys or bring later copies of stored keys; then the
+    batch's new keys are appended and nothing stored is rewritten.  Only a
+    batch holding an earlier copy of a stored key rewrites its years (as
+    ``merge_by_year`` does).  A replayed batch finds its rows stored and
+    appends nothing.
+    """
+    columns = [f.strip().split(" ")[0] for f in schema.split(",")]
+    combine = first_by(keys, order)
+    fixed = combine(None, batch.select(*columns)).select(*columns).checkpoint()
+    years = sorted({r[0] for r in fixed.select("year").distinct().collect() if r[0] is not None})
+    stored = read_partitions(spark, path, years, schema)
+    if stored is not None:
+        seen = stored.select(*keys, F.struct(*order).alias("_stored_order"))
+        matched = fixed.join(seen, on=list(keys), how="left")
+        if not matched.where(F.struct(*order) < F.col("_stored_order")).isEmpty():
+            merge_by_year(spark, fixed, path, schema, combine)
+            return
+        fixed = matched.where(F.col("_stored_order").isNull()).select(*columns)
+    fixed.write.mode("append").partitionBy("year").parquet(path)
+
+
 def first_by(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
     """A combine step keeping, per key, the row that is first in ``order``."""
 
