@@ -29,6 +29,25 @@ def test_cumulative_return_with_split_hot_blocks(spark, sf001, history):
     assert_same(got, duck(reference_sql("cumulative_return"), sf001), ["row_id"], rel=1e-7)
 
 
+@pytest.mark.parametrize("whole_table", [False, True])
+def test_training_features_with_split_hot_blocks(spark, sf001, history, whole_table):
+    name = "training_features_whole_table" if whole_table else "training_features"
+    got = features.training_features(history, whole_table=whole_table, hot_rows=6)
+    expected = duck(reference_sql(name), sf001)
+    assert_same(got.select(*expected.columns), expected, ["stock_symbol", "year"], rel=1e-7)
+
+
+@pytest.mark.parametrize("per_symbol", [True, False])
+def test_landed_file_cleaning_with_split_hot_blocks(spark, sf001, per_symbol):
+    from stockyard.operators.landing import clean_yearly_files
+
+    name = "clean_landed_files" if per_symbol else "clean_landed_files_file_order"
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    got = clean_yearly_files(lines, per_symbol=per_symbol, hot_rows=4)
+    expected = duck(reference_sql(name), sf001)
+    assert_same(got.select(*expected.columns), expected, ["source_file", "line_no"], rel=1e-7)
+
+
 def test_fill_and_sum_on_made_up_rows(spark):
     rows = [("a", i, v) for i, v in enumerate([None, 2.0, None, None, 5.0, None])] + [("b", 0, None), ("b", 1, 1.0)]
     df = spark.createDataFrame(rows, "seg string, pos long, v double")
