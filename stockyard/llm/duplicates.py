@@ -8,7 +8,7 @@ all pairs within `2 * CHUNKS - 1` differing values of the indexed part.  Pairs
 that meet are thinned by their whole signatures and confirmed on the full sets.
 
 A bucket of many texts is not expanded into all its pairs.  First each text is
-compared with its bucket's leader; then only texts that are still in different
+compared with its bucket's leader, one of a few that differ from chunk to chunk; then only texts that are still in different
 components are compared, in blocks, so no link between them is lost.
 """
 
@@ -31,6 +31,8 @@ from stockyard.session import read_table
 VALUES = 512
 CHUNKS = 10
 CHUNK_VALUES = 6
+#: Leaders that the buckets of one group of texts have.
+LEADERS = 10
 #: Texts of a bucket that are compared with each other at once.
 BLOCK = 1500
 #: Standard deviations by which a pair at the threshold may miss its expected distance.
@@ -38,6 +40,7 @@ TOLERANCE = 4.5
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = (_RANDOM.integers(0, 1 << 31, VALUES, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
+_TURNS = np.random.default_rng(5).integers(-(1 << 62), 1 << 62, 16)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, VALUES, dtype=np.uint32)
 
 
@@ -46,7 +49,10 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     low = (hashes >> np.uint64(16)).astype(np.uint32)
     least = np.full(VALUES, np.iinfo(np.uint32).max, np.uint32)
     for at in range(0, len(low), 512):
-        np.minimum(least, (low[at : at + 512, None] * _FACTORS + _SHIFTS).min(axis=0), out=least)
+        values = (low[at : at + 512, None] ^ _SHIFTS) * _FACTORS
+        values ^= values >> np.uint32(15)  # without this, a factor's minima favour some shingles
+        values *= np.uint32(0x85EBCA6B)
+        np.minimum(least, values.min(axis=0), out=least)
     return ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
 
 
@@ -129,7 +135,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, size: in
                 [batch.column("node"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)], ["node", "hashes"]
             )
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = pairs.select(F.col("a").alias("node")).distinct().unionByName(pairs.select(F.col("b").alias("node")).distinct()).distinct()
     one = signatures.join(wanted, "node").select("node", "doc_id")
     texts = docs.select("doc_id", "text").join(one, "doc_id").select("node", "text")
     sets = stored(texts.mapInArrow(sets_of, "node long, hashes array<long>").dropDuplicates(["node"]), "shingle-sets")
@@ -207,8 +213,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
         full.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "distinct-sets"
     )
     keys = index_keys(signatures)
+    # Chunks order nodes by their bits turned over in another way, so a large group gets LEADERS leaders.
+    chunk = F.shiftright("key", 8 * (CHUNK_VALUES - 1)) / CHUNK_VALUES
+    turned = F.element_at(F.array(*(F.lit(int(m)) for m in _TURNS)), (F.floor(chunk) % LEADERS + 1).cast("int"))
+    buckets = keys.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(turned)).alias("_least"), F.count("*").alias("members"))
     buckets = stored(
-        keys.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1"), "buckets"
+        buckets.where("members > 1").select("key", F.col("_least").bitwiseXOR(turned).alias("leader"), "members"), "buckets"
     )
     members = stored(keys.join(buckets, "key"), "members")
 
