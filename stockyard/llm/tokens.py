@@ -33,6 +33,12 @@ class WordEncoder:
     def __init__(self, path: str, kept_words: int = KEPT_WORDS):
         self._tokenizer = Tokenizer.from_file(path)
         self._kept_words = kept_words
+        self._lowers = bool(self._tokenizer.normalizer) and self._tokenizer.normalizer.normalize_str("A") == "a"
+        whole, *parts = (self._tokenizer.encode(t, add_special_tokens=False).ids for t in ("abcd,.", "abcd", ",."))
+        splits = self._tokenizer.pre_tokenizer.pre_tokenize_str("abcd,") if self._tokenizer.pre_tokenizer else ()
+        self._ends = {}
+        if len(splits) == 2 and whole == parts[0] + parts[1]:  # a closing comma or stop is encoded on its own
+            self._ends = {sign: self._tokenizer.encode(sign, add_special_tokens=False).ids for sign in ",."}
         self._clear()
 
     def _clear(self) -> None:
@@ -42,10 +48,28 @@ class WordEncoder:
         self._ids = np.zeros(1 << 18, np.uint32)
         self._used = 0
 
+    def _forms(self, words: list[str]) -> list[tuple[str, list[int]]]:
+        """Each word as a form that many words share, and the ids that follow it."""
+        forms = []
+        for word in words:
+            form, end = word.lower() if self._lowers and word.isascii() else word, []
+            if form[-1] in self._ends and form[:-1].isalpha():
+                form, end = form[:-1], self._ends[form[-1]]
+            forms.append((form, end))
+        return forms
+
+    def _ids_of(self, word: str) -> list[int] | None:
+        at = self._known.get(word)
+        return None if at is None else self._ids[self._starts[at] : self._starts[at] + self._lengths[at]].tolist()
+
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 10_000):
-            part = words[at : at + 10_000]
-            coded = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        for at in range(0, len(words), 50_000):
+            part = words[at : at + 50_000]
+            forms = self._forms(part)
+            ids = {form: self._ids_of(form) for form, _ in forms}
+            new = [form for form, known in ids.items() if known is None]
+            ids.update(zip(new, (e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            coded = [ids[form] + end for form, end in forms]
             lengths = np.fromiter(map(len, coded), np.int64, len(part))
             first, total = len(self._known), int(lengths.sum())
             while first + len(part) > len(self._starts):
