@@ -58,24 +58,32 @@ def _norms(codes: np.ndarray, owner: np.ndarray, words: int) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 1.0))
 
 
-def subsequence_vectors(words: list[str]) -> np.ndarray:
-    """Words as rows over the subsequences that occur among them: (vectors, subsequences)."""
+def subsequence_vectors(words: list[str], width: int = 2048):
+    """Words as rows over the subsequences that occur among them, `width` columns at a time.
+
+    Yields (subsequences, dense block), so that memory does not grow with their number.
+    """
     codes, owner = _letters(words)
     parts = list(_subsequences(codes, owner))
     if not parts:
-        return np.zeros((len(words), 1)), np.zeros(1, np.int64)
+        return
     rows, found = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-    weights = np.concatenate([np.full(len(p[0]), p[2]) for p in parts])
-    used, column = np.unique(found, return_inverse=True)
-    vectors = np.zeros((len(words), len(used)), np.float32)
-    np.add.at(vectors, (rows, column), weights)
-    return vectors / _norms(codes, owner, len(words))[:, None].astype(np.float32), used
+    weights = np.concatenate([np.full(len(p[0]), p[2]) for p in parts]) / _norms(codes, owner, len(words))[rows]
+    order = np.argsort(found, kind="stable")
+    rows, weights = rows[order], weights[order]
+    used, starts = np.unique(found[order], return_index=True)
+    starts = np.append(starts, len(rows))
+    for at in range(0, len(used), width):
+        bounds = starts[at : at + width + 1]
+        part = slice(bounds[0], bounds[-1])
+        block = np.zeros((len(words), len(bounds) - 1), np.float32)
+        np.add.at(block, (rows[part], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))), weights[part])
+        yield used[at : at + width], block
 
 
-def kernel(left: list[str], right: list[str]) -> np.ndarray:
-    """Subsequence kernel of two lists of words."""
-    both, _ = subsequence_vectors([*left, *right])
-    return both[: len(left)] @ both[len(left) :].T
+def kernel(words: list[str], marks: np.ndarray) -> np.ndarray:
+    """Subsequence kernel of all words with those at the positions `marks`."""
+    return sum((block @ block[marks].T for _, block in subsequence_vectors(words)), np.zeros((len(words), len(marks)), np.float32))
 
 
 @dataclass
@@ -133,15 +141,15 @@ def _teaching_words(texts: list[str], labels: list[int]) -> tuple[list[str], lis
 
 def _fit_words(bad: list[str], good: list[str], ridge: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights of subsequences and bias of a support vector machine that tells the words apart."""
-    vectors, used = subsequence_vectors([*bad, *good])
     signs = np.repeat([1.0, -1.0], [len(bad), len(good)])
     # Landmarks: the toxic words that most texts share, and other words of all kinds.
     marks = np.concatenate([np.arange(len(bad))[: LANDMARKS // 2], np.arange(len(bad), len(signs), max(1, 2 * len(good) // LANDMARKS))])
     # Nystroem: K(words, marks) K(marks, marks)^(-1/2)
-    values, basis = np.linalg.eigh((vectors[marks] @ vectors[marks].T).astype(float))
+    likeness = kernel([*bad, *good], marks).astype(float)
+    values, basis = np.linalg.eigh(likeness[marks])
     keep = values > 1e-4 * values.max()
     root = basis[:, keep] / np.sqrt(values[keep])
-    design = np.column_stack([(vectors @ vectors[marks].T).astype(float) @ root, np.ones(len(signs))])
+    design = np.column_stack([likeness @ root, np.ones(len(signs))])
     balance = np.where(signs > 0, 0.5 / len(bad), 0.5 / len(good))
     solution = np.zeros(design.shape[1])
     for _ in range(30):  # squared hinge loss: Newton steps on the words inside the margin
@@ -152,7 +160,8 @@ def _fit_words(bad: list[str], good: list[str], ridge: float = 1e-4) -> tuple[np
             break
         solution = update
     table = np.zeros(LETTERS**4)
-    table[used] = vectors[marks].T @ (root @ solution[:-1])
+    for used, block in subsequence_vectors([*bad, *good]):
+        table[used] = block[marks].T @ (root @ solution[:-1])
     return table, float(solution[-1])
 
 
@@ -170,7 +179,8 @@ def fit(texts: list[str], labels: list[int], rounds: int = 3) -> ToxicWords:
         margins = model.of_words(known)
         worst = np.argsort(-margins)[: TRAINING_WORDS // 4]
         good = list(dict.fromkeys([*good, *(known[i] for i in worst if margins[i] > -0.5)]))
-    evidence, target = model.evidence(pa.array(texts, pa.large_string())), np.array(labels)
+    parts = [pa.array(texts[at : at + 500], pa.large_string()) for at in range(0, len(texts), 500)]
+    evidence, target = np.concatenate([model.evidence(part) for part in parts]), np.array(labels)
     for _ in range(25):  # logistic regression by Newton steps
         chance = 1 / (1 + np.exp(-np.clip(evidence @ model.curve, -30, 30)))
         slope = evidence.T @ (target - chance) - 0.01 * model.curve
