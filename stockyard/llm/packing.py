@@ -102,9 +102,10 @@ def _pack_level(capacity: int, last: bool, nearly_full: float, passed_on: int):
     """Pack each partition's items; bins are named after their first item."""
 
     def pack(batches):
-        items = pa.Table.from_batches(list(batches))
-        if not items.num_rows:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
             return
+        items = pa.Table.from_batches(batches)
         ids = items.column("item").to_numpy()
         lengths = items.column("length").to_numpy()
         bins, filled = best_fit(lengths, capacity)

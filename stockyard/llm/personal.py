@@ -51,6 +51,12 @@ def luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def _address(value: str) -> bool:
+    """Whether all parts between dots are numbers up to 255."""
+    parts = [part.lstrip("0") for part in value.split(".")]
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of all pattern matches, kind by kind, in code points."""
     found, at = [], 0
@@ -61,7 +67,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
             found.append((0, start, match.end()))
         at = match.end() if match else sign + 1
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in match[0].split(".")):
+        if _address(match[0]):
             found.append((1, *match.span()))
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 16:
@@ -83,7 +89,7 @@ def _span_features(value: str) -> tuple[float, ...]:
         1.0,
         value.count("@") == 1 and "." in value.partition("@")[2] and " " not in value,
         value[-1].isalnum() and value[0] not in " \"'=(",
-        value.count(".") == 3 and len(digits) + 3 == len(value),
+        value.count(".") == 3 and len(digits) + 3 == len(value) and _address(value),
         not letters and 16 <= len(digits) <= 19 and luhn(digits),
         value[0] == "+" and not letters and 8 <= len(digits) <= 15,
         plain and len(value) >= 16 and bool(digits) and letters > 0,
