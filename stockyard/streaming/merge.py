@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -68,8 +68,8 @@ def merge_first_by_year(
     years = sorted({r[0] for r in fixed.select("year").distinct().collect() if r[0] is not None})
     stored = read_partitions(spark, path, years, schema)
     if stored is not None:
-        seen = stored.select(*keys, F.struct(*order).alias("_stored_order"))
-        matched = fixed.join(seen, on=list(keys), how="left")
+        seen = stored.select(*(F.col(k).alias(f"_stored_{k}") for k in keys), F.struct(*order).alias("_stored_order"))
+        matched = fixed.join(seen, on=_same_keys(keys), how="left")
         if not matched.where(F.struct(*order) < F.col("_stored_order")).isEmpty():
             merge_by_year(spark, fixed, path, schema, combine)
             return
@@ -95,6 +95,12 @@ def replace_keys(keys: Sequence[str]) -> Callable[[DataFrame | None, DataFrame],
     def combine(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         if stored is None:
             return batch
-        return stored.join(batch.select(*keys), on=list(keys), how="left_anti").unionByName(batch)
+        new = batch.select(*(F.col(k).alias(f"_stored_{k}") for k in keys))
+        return stored.join(new, on=_same_keys(keys), how="left_anti").unionByName(batch)
 
     return combine
+
+
+def _same_keys(keys: Sequence[str]) -> list[Column]:
+    """Equality of each key with its ``_stored_`` copy; null keys are equal, so a replay finds them."""
+    return [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]
