@@ -8,8 +8,10 @@ all pairs within `2 * CHUNKS - 1` differing values of the indexed part.  Pairs
 that meet are thinned by their whole signatures and confirmed on the full sets.
 
 A bucket of many texts is not expanded into all its pairs.  First each text is
-compared with its bucket's leader, one of a few that differ from chunk to chunk; then only texts that are still in different
-components are compared, in blocks, so no link between them is lost.
+compared with its bucket's leader, one of a few that differ from chunk to chunk.
+Then texts in different components are compared in blocks: each with the one
+whose signature is closest, and at last with all that are in another component
+still, so no link between them is lost.
 """
 
 from __future__ import annotations
@@ -146,8 +148,24 @@ def confirmed(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, size: in
     return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
 
 
-def _pairs_in_blocks(most: int):
-    """Pairs of each (key, low, high) group between components, each under its first common key only."""
+def _between_components(members: DataFrame, groups: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Members of the buckets that span several components, dealt and sorted by pairs of blocks."""
+    placed = members.where("members > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+    placed = placed.join(open_keys.where("least <> greatest").select("key"), "key")
+    blocks = F.ceil(F.col("members") / BLOCK)
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    compared = placed.join(signatures.select("node", "signature"), "node").select(
+        "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component", "block", "leader", "signature"
+    )
+    return compared.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+
+
+def _pairs_in_blocks(most: int, closest: bool):
+    """Pairs (a, b, differing values) of each (key, low, high) group between components.
+
+    With `closest`, one pair for each a; else all, each under its first common key only.
+    """
     indexed = CHUNKS * CHUNK_VALUES
 
     def pairs_of(key, low, high, columns):
@@ -160,12 +178,18 @@ def _pairs_in_blocks(most: int):
             if nodes[i] == leaders[i] or not len(others):
                 continue
             differs = values[others] != values[i]
-            near = differs.sum(axis=1) <= most
-            others, differs = others[near], differs[near]
+            distances = differs.sum(axis=1)
+            if closest:
+                best = distances.argmin()
+                if distances[best] <= most:
+                    yield nodes[i], nodes[others[best]], distances[best]
+                continue
+            near = distances <= most
+            others, differs, distances = others[near], differs[near], distances[near]
             by_chunk = differs[:, :indexed].reshape(-1, CHUNKS, CHUNK_VALUES).sum(axis=2)
             first = ~(by_chunk[:, :chunk] <= 1).any(axis=1) & ((by_chunk[:, chunk] == 1) | (out == 0))
-            for j in others[first]:
-                yield nodes[i], nodes[j]
+            for j, distance in zip(others[first], distances[first]):
+                yield nodes[i], nodes[j], distance
 
     def run(batches):
         rest = None
@@ -190,8 +214,8 @@ def _pairs_in_blocks(most: int):
         for end in ends:
             found += pairs_of(*(g[start] for g in group), [*(c[start:end] for c in columns), values[start:end]])
             start = end
-        pairs = np.array(found, np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
+        pairs = np.array(found, np.int64).reshape(-1, 3)
+        yield pa.RecordBatch.from_arrays([pa.array(c.copy()) for c in pairs.T], ["a", "b", "distance"])
         return table.slice(ends[-1])
 
     return run
@@ -226,19 +250,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     near = stored(near_by_signature(to_leader, signatures, most), "near-leader")
     links = stored(confirmed(near, docs, signatures, size, similarity), "links")
     groups = connected_components(links)
-
-    placed = members.where("members > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
-    placed = placed.join(open_keys.where("least <> greatest").select("key"), "key")
-    blocks = F.ceil(F.col("members") / BLOCK)
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    compared = placed.join(signatures.select("node", "signature"), "node").select(
-        "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component", "block", "leader", "signature"
-    )
-    compared = compared.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    more = stored(compared.mapInArrow(_pairs_in_blocks(most), "a long, b long"), "near-others")
-    links = links.unionByName(confirmed(more, docs, signatures, size, similarity))
-    groups = connected_components(links)
+    for closest in (True, False):
+        found = _between_components(members, groups, signatures).mapInArrow(_pairs_in_blocks(most, closest), "a long, b long, distance long")
+        if closest:
+            found = found.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"))
+        more = stored(found.select("a", "b"), "near-others")
+        links = links.unionByName(stored(confirmed(more, docs, signatures, size, similarity), "links"))
+        groups = connected_components(links)
 
     grouped = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
