@@ -49,20 +49,9 @@ LANDING_LINES = T.StructType(
 
 EXTRACT_CURSOR = T.StructType([T.StructField("id", T.LongType()), T.StructField("date", T.DateType())])
 
-# The fields of one topic message, decoded leniently: every number arrives as
-# a double so that a volume written as 1200.0 still decodes.
-MESSAGE_FIELDS = T.StructType(
-    [
-        T.StructField("date", T.StringType()),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("adj_close", T.DoubleType()),
-        T.StructField("volume", T.DoubleType()),
-        T.StructField("stock_symbol", T.StringType()),
-    ]
-)
+# The fields of one topic message, decoded as text and cast afterwards, so that
+# an odd number spoils no message and a volume keeps every digit.
+MESSAGE_FIELDS = T.StructType([T.StructField(c, T.StringType()) for c in BAR_COLUMNS])
 
 ANNUAL_INSIGHTS_COLUMNS = [
     "stock_symbol",
