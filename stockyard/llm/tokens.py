@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from stockyard.llm.words import split_words
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Distinct words that a worker keeps encoded; past that it starts afresh.
 KEPT_WORDS = 1_200_000
+#: Words of letters that are encoded as one text.
+JOINED_WORDS = 200
 
 
 def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
@@ -28,7 +31,11 @@ def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str
 
 
 class WordEncoder:
-    """Encodes columns of text; equal to encoding each text whole, without special tokens."""
+    """Encodes columns of text; equal to encoding each text whole, without special tokens.
+
+    Words that differ in capitals or a closing comma or stop only share one form,
+    where the tokenizer allows it.  A form is encoded once.
+    """
 
     def __init__(self, path: str, kept_words: int = KEPT_WORDS):
         self._tokenizer = Tokenizer.from_file(path)
@@ -36,52 +43,69 @@ class WordEncoder:
         self._lowers = bool(self._tokenizer.normalizer) and self._tokenizer.normalizer.normalize_str("A") == "a"
         whole, *parts = (self._tokenizer.encode(t, add_special_tokens=False).ids for t in ("abcd,.", "abcd", ",."))
         splits = self._tokenizer.pre_tokenizer.pre_tokenize_str("abcd,") if self._tokenizer.pre_tokenizer else ()
-        self._ends = {}
-        if len(splits) == 2 and whole == parts[0] + parts[1]:  # a closing comma or stop is encoded on its own
-            self._ends = {sign: self._tokenizer.encode(sign, add_special_tokens=False).ids for sign in ",."}
+        signs = [self._tokenizer.encode(sign, add_special_tokens=False).ids for sign in ",."]
+        # Whether a closing comma or stop is an id of its own.
+        self._cuts_signs = len(splits) == 2 and whole == parts[0] + parts[1] and all(len(ids) == 1 for ids in signs)
+        self._sign_ids = np.array([0, *(ids[0] for ids in signs)] if self._cuts_signs else [0, 0, 0], np.uint32)
+        self._word_ends = self._marked_ends()
         self._clear()
 
+    def _marked_ends(self) -> np.ndarray | None:
+        """For each id whether it ends a word, if the vocabulary marks that."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
+
     def _clear(self) -> None:
+        #: word -> 3 * number of its form + (0, or 1 for a closing comma, 2 for a stop)
         self._known: dict[str, int] = {}
-        self._starts = np.zeros(1 << 16, np.int64)
-        self._lengths = np.zeros(1 << 16, np.int64)
-        self._ids = np.zeros(1 << 18, np.uint32)
-        self._used = 0
-
-    def _forms(self, words: list[str]) -> list[tuple[str, list[int]]]:
-        """Each word as a form that many words share, and the ids that follow it."""
-        forms = []
-        for word in words:
-            form, end = word.lower() if self._lowers and word.isascii() else word, []
-            if form[-1] in self._ends and form[:-1].isalpha():
-                form, end = form[:-1], self._ends[form[-1]]
-            forms.append((form, end))
-        return forms
-
-    def _ids_of(self, word: str) -> list[int] | None:
-        at = self._known.get(word)
-        return None if at is None else self._ids[self._starts[at] : self._starts[at] + self._lengths[at]].tolist()
+        self._forms: dict[str, int] = {}
+        self._starts = np.zeros(0, np.int64)
+        self._lengths = np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _encoded(self, forms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all forms, one after another, and the number of ids of each."""
+        coded = [e.ids for e in self._tokenizer.encode_batch_fast(forms, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+        return np.fromiter(chain.from_iterable(coded), np.uint32, int(lengths.sum())), lengths
+
+    def _encoded_letters(self, forms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for forms of letters only; joined texts are cut where the ids mark a word's end."""
+        if self._word_ends is None:
+            return self._encoded(forms)
+        groups = [forms[at : at + JOINED_WORDS] for at in range(0, len(forms), JOINED_WORDS)]
+        ids, lengths = self._encoded([" ".join(group) for group in groups])
+        ends = np.flatnonzero(self._word_ends[ids])
+        held = np.diff(np.searchsorted(ends, np.concatenate([[0], np.cumsum(lengths)])))
+        # Each form ends at least one word, so equal numbers mean one word for each form.
+        if held.tolist() != list(map(len, groups)):
+            return self._encoded(forms)
+        return ids, np.diff(ends, prepend=-1)
 
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 50_000):
-            part = words[at : at + 50_000]
-            forms = self._forms(part)
-            ids = {form: self._ids_of(form) for form, _ in forms}
-            new = [form for form, known in ids.items() if known is None]
-            ids.update(zip(new, (e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-            coded = [ids[form] + end for form, end in forms]
-            lengths = np.fromiter(map(len, coded), np.int64, len(part))
-            first, total = len(self._known), int(lengths.sum())
-            while first + len(part) > len(self._starts):
-                self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
-                self._lengths = np.concatenate([self._lengths, np.zeros_like(self._lengths)])
-            while self._used + total > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-            self._starts[first : first + len(part)] = self._used + np.cumsum(lengths) - lengths
-            self._lengths[first : first + len(part)] = lengths
-            self._ids[self._used : self._used + total] = np.fromiter((i for ids in coded for i in ids), np.uint32, total)
-            self._used += total
-            self._known.update(zip(part, range(first, first + len(part))))
+        """Add words that are not known yet."""
+        slots, letters, others = [], {}, {}
+        for word in words:
+            form, sign = word.lower() if self._lowers and word.isascii() else word, 0
+            plain = form.isalpha()
+            if not plain and self._cuts_signs and form[-1] in ",." and form[:-1].isalpha():
+                form, sign, plain = form[:-1], 1 + (form[-1] == "."), True
+            if form not in self._forms:
+                (letters if plain else others)[form] = None
+            slots.append((form, sign))
+        parts = [encode(list(new)) for encode, new in ((self._encoded_letters, letters), (self._encoded, others)) if new]
+        self._forms.update(zip(chain(letters, others), count(len(self._forms))))
+        if parts:
+            lengths = np.concatenate([part[1] for part in parts])
+            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
+            self._lengths = np.concatenate([self._lengths, lengths])
+            self._ids = np.concatenate([self._ids, *(part[0] for part in parts)])
+        self._known.update((word, 3 * self._forms[form] + sign) for word, (form, sign) in zip(words, slots))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by `end_id`, and the offsets at which texts start."""
@@ -89,11 +113,16 @@ class WordEncoder:
         if len(self._known) + len(words.vocabulary) > self._kept_words:
             self._clear()
         self._learn([w for w in words.vocabulary if w not in self._known])
-        slot = np.fromiter(map(self._known.__getitem__, words.vocabulary), np.int64, len(words.vocabulary))[words.index]
-        lengths = self._lengths[slot]
+        form, sign = np.divmod(np.fromiter(map(self._known.__getitem__, words.vocabulary), np.int64, len(words.vocabulary)), 3)
+        starts, sign = self._starts[form][words.index], sign[words.index]
+        lengths = self._lengths[form][words.index] + (sign > 0)
         before = np.concatenate([[0], np.cumsum(lengths)])
-        total = int(before[-1])
-        found = self._ids[np.repeat(self._starts[slot] - before[:-1], lengths) + np.arange(total)]
+        places = np.repeat(starts - before[:-1], lengths) + np.arange(int(before[-1]))
+        signed = np.flatnonzero(sign)
+        last = before[signed + 1] - 1
+        places[last] = 0
+        found = self._ids[places]
+        found[last] = self._sign_ids[sign[signed]]
         ends = before[words.offsets]
         rows = len(ends) - 1
         ids = np.insert(found, ends[1:], np.uint32(end_id))
