@@ -33,8 +33,8 @@ from stockyard.session import read_table
 VALUES = 512
 CHUNKS = 10
 CHUNK_VALUES = 6
-#: Leaders that the buckets of one group of texts have.
-LEADERS = 10
+#: Leaders that the buckets of one group of texts have; later steps link what they leave apart.
+LEADERS = 3
 #: Texts of a bucket that are compared with each other at once.
 BLOCK = 1500
 #: Standard deviations by which a pair at the threshold may miss its expected distance.
