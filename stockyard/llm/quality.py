@@ -105,7 +105,11 @@ def fit(texts: list[str], labels: list[int], rounds: int = 60, batch: int = 256,
     if share in (0.0, 1.0):
         model.bias, model.factors = 30.0 * (2 * share - 1), np.zeros((FACTORS, size))
         return model
-    row, bucket, value, dense = features(pa.array(texts, pa.large_string()))
+    parts = []
+    for at in range(0, len(texts), 500):  # bounds the memory for splitting words
+        row, *rest = features(pa.array(texts[at : at + 500], pa.large_string()))
+        parts.append((row + at, *rest))
+    row, bucket, value, dense = map(np.concatenate, zip(*parts))
     starts = np.searchsorted(row, np.arange(len(texts) + 1))
     target = np.array(labels, float)
     state = [np.zeros_like(x) for x in (model.weights, model.weights, model.factors, model.factors)]
