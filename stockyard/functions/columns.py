@@ -29,10 +29,10 @@ def year_of(c: Column | str) -> Column:
 
 
 def packed_order(date: Column | str, tiebreak: Column | str) -> Column:
-    """A BIGINT that orders rows by (date, tiebreak)."""
+    """A BIGINT that orders rows by (date, tiebreak); rows without a date are ordered by tiebreak alone."""
     date = F.col(date) if isinstance(date, str) else date
     tiebreak = F.col(tiebreak) if isinstance(tiebreak, str) else tiebreak
-    days = F.datediff(date, F.lit(_EPOCH)).cast("long")
+    days = F.coalesce(F.datediff(date, F.lit(_EPOCH)), F.lit(0)).cast("long")
     tb = tiebreak.cast("long")
     checked = F.when(
         (tb >= 0) & (tb < F.lit(1 << TIEBREAK_BITS)), tb
