@@ -23,6 +23,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 KEPT_WORDS = 1_200_000
 #: Words of letters that are encoded as one text.
 JOINED_WORDS = 200
+#: New words taken at once, which bounds the memory that the tokenizer holds.
+LEARNT_WORDS = 40_000
 
 
 def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
@@ -112,7 +114,9 @@ class WordEncoder:
         words = split_words(texts)
         if len(self._known) + len(words.vocabulary) > self._kept_words:
             self._clear()
-        self._learn([w for w in words.vocabulary if w not in self._known])
+        new = [w for w in words.vocabulary if w not in self._known]
+        for at in range(0, len(new), LEARNT_WORDS):
+            self._learn(new[at : at + LEARNT_WORDS])
         form, sign = np.divmod(np.fromiter(map(self._known.__getitem__, words.vocabulary), np.int64, len(words.vocabulary)), 3)
         starts, sign = self._starts[form][words.index], sign[words.index]
         lengths = self._lengths[form][words.index] + (sign > 0)
