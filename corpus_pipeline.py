@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents table; returns the packed pieces."""
+    """Apply all stages to the folder's documents table; returns the packed pieces with their token ids."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))

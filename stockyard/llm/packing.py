@@ -5,7 +5,7 @@ Hierarchical residual packing: every partition packs its pieces by best fit
 the sequences that are nearly full.  The others stay together as single items
 and go on to the next level, where fewer, merged partitions pack them again,
 until one group is left.  Only (length, group number) pairs move between
-levels, never texts or ids.
+levels, never texts or ids; at the end each piece's ids get their place.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ NEARLY_FULL = 0.004
 #: Most underfull sequences that a group passes on; the fullest of the rest are emitted.
 PASSED_ON = 20_000
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, piece_id long"
+_PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+_CHECKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,25 +76,25 @@ def encoded_pieces(docs: DataFrame, path: str, capacity: int = SEQUENCE_TOKENS,
     def encode(batches):
         for batch in text_slices(batches):
             ids, offsets = encoder(path).encode(batch.column("text"), end_id)
-            docs_of, pieces, starts, lengths, sums = [], [], [], [], []
+            docs_of, pieces, starts, lengths = [], [], [], []
             for row, (begin, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
                 for piece, at in enumerate(range(begin, end, capacity)):
                     docs_of.append(row)
                     pieces.append(piece)
                     starts.append(at - begin)
                     lengths.append(min(capacity, end - at))
-                    sums.append(crc32_of(ids[at : min(at + capacity, end)]))
+            bounds = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(docs_of, pa.int64())),
                     pa.array(pieces, pa.int32()),
-                    *(pa.array(x, pa.int64()) for x in (starts, lengths, sums)),
+                    *(pa.array(x, pa.int64()) for x in (starts, lengths)),
+                    pa.ListArray.from_arrays(bounds, pa.array(ids.view(np.int32))),
                 ],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
+                ["doc_id", "piece", "start", "length", "ids"],
             )
 
-    schema = _PIECES.rsplit(",", 1)[0]
-    return docs.select("doc_id", "text").mapInArrow(encode, schema).withColumn(
+    return docs.select("doc_id", "text").mapInArrow(encode, _PIECES).withColumn(
         "piece_id", F.monotonically_increasing_id()
     )
 
@@ -170,16 +171,30 @@ def pack_items(
 def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode documents and pack them into sequences of at most `capacity` tokens.
 
-    Returns one row per piece: doc_id, piece, start, length, ids_crc32,
-    sequence_id and offset.  Columns other than doc_id and text are ignored;
-    an empty table gives no rows.
+    Returns one row per piece: doc_id, piece, start, length, ids, sequence_id
+    and offset.  A sequence is the ids of its pieces in order of offset.
+    Columns other than doc_id and text are ignored; an empty table gives no rows.
     """
     pieces = stored(encoded_pieces(docs, path or tokenizer_path(), capacity), "pieces")
     return pieces.join(pack_items(pieces, capacity), "piece_id").select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"
     )
 
 
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """Packed pieces with `ids_crc32` in place of their ids."""
+
+    def check(batches):
+        for batch in batches:
+            lists = batch.column("ids")
+            ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy().tolist()
+            sums = pa.array([crc32_of(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
+            place = batch.schema.get_field_index("ids")
+            yield batch.set_column(place, "ids_crc32", sums)
+
+    return packed.mapInArrow(check, _CHECKED)
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack every document of the folder's documents table."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """Pack every document of the folder's documents table; the ids are given as checksums."""
+    return with_checksums(pack_documents(read_table(spark, data_dir, "documents")))

@@ -61,12 +61,11 @@ def _ids(texts, end):
 def test_packing_matches_whole_text_encoding(docs, texts, no_docs):
     rows = packing.pack_documents(docs).collect()
     expected = _ids(texts, packing.END_ID)
-    got = {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows}
-    assert got == {
-        (i, p): (p * 4096, len(part), zlib.crc32(part))
-        for i, ids in expected.items()
-        for p, part in enumerate(ids[a : a + 4096] for a in range(0, len(ids), 4096))
-    }
+    parts = {(i, p): ids[p * 4096 : (p + 1) * 4096] for i, ids in expected.items() for p in range(-(-len(ids) // 4096))}
+    got = {(r.doc_id, r.piece): (r.start, r.length, r.ids) for r in rows}
+    assert got == {(i, p): (p * 4096, len(part), part.tolist()) for (i, p), part in parts.items()}
+    checked = {(r.doc_id, r.piece): r.ids_crc32 for r in packing.with_checksums(packing.pack_documents(docs)).collect()}
+    assert checked == {at: zlib.crc32(part) for at, part in parts.items()}
     places = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == places.get(r.sequence_id, 0)
