@@ -50,6 +50,9 @@ class WordEncoder:
         self._cuts_signs = len(splits) == 2 and whole == parts[0] + parts[1] and all(len(ids) == 1 for ids in signs)
         self._sign_ids = np.array([0, *(ids[0] for ids in signs)] if self._cuts_signs else [0, 0, 0], np.uint32)
         self._word_ends = self._marked_ends()
+        self._seen: set[str] = set()
+        #: Letters that the tokenizer does not take as one: its normalizer may split off a mark, which joins a sign after it.
+        self._unsafe: set[str] = set()
         self._clear()
 
     def _marked_ends(self) -> np.ndarray | None:
@@ -62,6 +65,17 @@ class WordEncoder:
         ends[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
         return ends
 
+    def _find_unsafe(self, words: list[str]) -> None:
+        """Try each new letter of the words before a comma."""
+        new = {c for c in set("".join(words)) - self._seen if not c.isascii() and c.isalpha()}
+        self._seen |= new
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        for letter in new:
+            text = f"a{letter},"
+            parts = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+            if len(parts) != 2 or parts[1][0] != ",":
+                self._unsafe.add(letter)
+
     def _clear(self) -> None:
         #: word -> 3 * number of its form + (0, or 1 for a closing comma, 2 for a stop)
         self._known: dict[str, int] = {}
@@ -92,10 +106,13 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Add words that are not known yet."""
         slots, letters, others = [], {}, {}
+        if self._cuts_signs:
+            self._find_unsafe(words)
         for word in words:
             form, sign = word.lower() if self._lowers and word.isascii() else word, 0
-            plain = form.isalpha()
-            if not plain and self._cuts_signs and form[-1] in ",." and form[:-1].isalpha():
+            safe = form.isascii() or self._unsafe.isdisjoint(form)
+            plain = safe and form.isalpha()
+            if safe and not plain and self._cuts_signs and form[-1] in ",." and form[:-1].isalpha():
                 form, sign, plain = form[:-1], 1 + (form[-1] == "."), True
             if form not in self._forms:
                 (letters if plain else others)[form] = None

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from stockyard.llm import duplicates, grammar, mixing, packing, personal, quality, sketches, toxicity
 from stockyard.llm.storage import work_folder
-from stockyard.llm.tokens import tokenizer_path
+from stockyard.llm.tokens import WordEncoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string"
 
@@ -74,6 +74,14 @@ def test_packing_matches_whole_text_encoding(docs, texts, no_docs):
     assert packing.pack_documents(no_docs).count() == 0
 
 
+def test_signs_after_letters_that_normalize_to_a_mark():
+    # Two Bengali and Hindi letters and a Turkish one become a letter and a mark, which forms one piece with the sign.
+    words = ["\u09b9\u09df,", "\u0924\u0930\u095e,", "TAR\u0130H\u0130,", "\u09b9\u09df.", "\u09b9\u09df", "\u00dcber,", "plain."]
+    ids, offsets = WordEncoder(tokenizer_path()).encode(packing.pa.array(words), packing.END_ID)
+    got = [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])]
+    assert got == [found.tolist() for found in _ids(dict(enumerate(words)), packing.END_ID).values()]
+
+
 def test_packing_levels_keep_every_item(spark):
     items = spark.range(3000).select(F.col("id").alias("piece_id"), (F.col("id") * 37 % 1000 + 1).alias("length"))
     placed = packing.pack_items(items, 1000, group_items=300, fan_in=3).join(items, "piece_id").collect()
