@@ -27,9 +27,16 @@ RULES = [
 ]
 
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_QUERY = r"(?s)^.*?://[^?#]*\?([^#]*)"
+#: Parameters that tell where a visitor came from, never which page is meant.
+_TRACKING = r"(?i)(?:^|&)(?:utm_[^=&]*|gclid|dclid|gbraid|wbraid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid)(?:=[^&]*)?(?=&|$)"
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh)[^>]*\bcontent\s*=\s*["'][^"'>]*?\burl\s*=\s*([^"'\s>]+)"""
+_REFRESH = (
+    r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh)[^>]*\bcontent\s*=\s*"""
+    r"""(?:"[^">]*?\burl\s*=\s*'?|'[^'>]*?\burl\s*=\s*"?|[^"'\s>]*?\burl=)\s*([^"'\s>]+)"""
+)
 
 
 def host_of(url: Column) -> Column:
@@ -60,22 +67,45 @@ def verdict_of(rule: Column, rules: list[tuple[str, str]]) -> Column:
 def page_key(url: Column) -> Column:
     """One address for the forms that servers redirect to each other.
 
-    Scheme, query, fragment, a leading `www.`, a closing slash and an
-    `.html` ending make no difference.  Null where there is no host.
+    Scheme, fragment, tracking parameters, a leading `www.`, a closing slash
+    and an `.html` ending make no difference.  Null where there is no host.
     """
     host = F.regexp_replace(host_of(url), r"^www\.", "")
-    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"(?:/+|/?index\.html?|\.html?)$", "")))
+    path = F.regexp_replace(path_of(url), r"(?:/+|/?index\.html?|\.html?)$", "")
+    query = F.regexp_replace(F.regexp_replace(F.regexp_extract(url, _QUERY, 1), _TRACKING, ""), r"^&+|&+$", "")
+    return F.when(host != "", F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
+
+
+def without_dots(path: Column) -> Column:
+    """A path with its `.` and `..` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    # The first step is the empty one before the leading slash, which `..` never leaves.
+    taken = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.when(path.rlike(r"/\.\.?(?:/|$)"), F.array_join(taken, "/")).otherwise(path)
 
 
-def target_of(html: Column, pattern: str, url: Column) -> Column:
-    """The address a tag points to, made absolute by the page's own."""
-    found = F.regexp_extract(html, pattern, 1)
+def absolute(target: Column, url: Column) -> Column:
+    """The address that `target` means on the page `url`; null if it is empty or no web address."""
     host = F.concat(F.lit("http://"), host_of(url))
-    return (
-        F.when(found.contains("://"), found)
-        .when(found.startswith("//"), F.concat(F.lit("http:"), found))
-        .when(found.startswith("/"), F.concat(host, found))
+    page = F.when(path_of(url) == "", "/").otherwise(path_of(url))
+    whole = (
+        F.when(target == "", None)
+        .when(target.rlike(r"(?i)^https?://"), target)
+        .when(target.rlike(_SCHEME), None)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(host, target))
+        .when(target.startswith("#"), url)
+        .when(target.startswith("?"), F.concat(host, page, target))
+        .otherwise(F.concat(host, F.regexp_replace(page, r"[^/]*$", ""), target))
     )
+    rest = F.regexp_extract(whole, r"(?s)^[^?#]*(.*)$", 1)
+    return F.concat(F.lit("http://"), host_of(whole), without_dots(path_of(whole)), rest)
 
 
 def judge_pages(pages: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:
@@ -92,9 +122,11 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataF
     ).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
 
     links = pages.select(
-        page_key(F.col("url")).alias("a"),
-        F.explode(F.array(*(target_of(F.col("html"), p, F.col("url")) for p in (_CANONICAL, _REFRESH)))).alias("target"),
-    ).where("a is not null and target is not null")
+        "url", F.explode(F.array(*(F.regexp_extract("html", p, 1) for p in (_CANONICAL, _REFRESH)))).alias("found")
+    ).where("found <> ''")
+    # In html an ampersand within an address is written `&amp;`.
+    target = absolute(F.regexp_replace("found", "&(?:amp|#38);", "&"), F.col("url"))
+    links = links.select(page_key(F.col("url")).alias("a"), target.alias("target")).where("a is not null and target is not null")
     links = links.withColumn("b", page_key(F.col("target"))).where("b is not null")
     components = connected_components(links).select(F.col("node").alias("key"), "component")
 

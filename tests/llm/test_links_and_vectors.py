@@ -43,6 +43,26 @@ def test_aliases_share_decisions_and_allow_wins(spark):
     assert urls.judge_pages(pages.limit(0)).count() == 0
 
 
+def test_relative_targets_and_queries(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content={}>'
+    rows = [
+        (1, "http://a.org/x/old", canonical.format("new.html")),
+        (2, "http://a.org/x/new", refresh.format("\"0; url='http://bad.net/es/n'\"")),
+        (3, "http://b.org/x/y/old", canonical.format("../z?id=1&amp;k=2")),
+        (4, "http://b.org/x/z?id=1&k=2&utm_source=mail", refresh.format("'0; URL=http://bad.net/es/z'")),
+        (5, "http://b.org/x/z?id=2&k=2", None),
+        (6, "http://c.org/t?id=1", canonical.format("http://bad.net/es/t")),
+        (7, "http://c.org/t?id=2", canonical.format("mailto:someone")),
+        (8, "http://c.org/t?gclid=5&id=1#top", refresh.format('"30"')),
+        (9, "http://d.org", canonical.format("/go?to=http://bad.net/es/z")),
+        (10, "http://d.org/e", refresh.format("0;url=../../../f/./g/..")),
+        (11, "http://d.org/f", refresh.format("'0; url=\"//bad.net/es/f\"'")),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    blocked = {r.page_id for r in urls.judge_pages(pages).collect() if r.verdict == "block"}
+    assert blocked == {1, 2, 3, 4, 6, 8, 10, 11}
+
+
 def test_top_products_match_brute_force(spark):
     random = np.random.default_rng(1)
     x = np.round(random.normal(size=(400, 8)), 1)
