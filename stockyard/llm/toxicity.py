@@ -1,7 +1,8 @@
 """A toxicity classifier that sees through gaps and inserted characters.
 
 Words are compared by a subsequence string kernel: the runs of four letters that
-both contain in order, each discounted by the gaps in it.  A support vector
+both contain in order, each discounted by the gaps in it.  A word's start and end
+count as letters, so words of two and three letters have such runs too.  A support vector
 machine works on Nystroem features, the kernel values against landmark words
 made orthogonal.  It learns words from labelled texts; a text is judged by its
 worst word, by how many bad ones it has, and by its length.  The fitted machine is linear in the subsequences, so it folds
@@ -10,6 +11,7 @@ into one table of their weights, and scoring a word never touches the landmarks.
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 from dataclasses import dataclass
 
@@ -28,17 +30,23 @@ SPAN = 6
 DECAY = 0.6
 LANDMARKS = 1000
 TRAINING_WORDS = 4000
+#: Toxic texts without another toxic word that make a rare word of theirs one.
+LEAST_TEXTS = 3
 
 _STEPS = [(a, b, c) for c in range(3, SPAN) for b in range(2, c) for a in range(1, b)]
 
 
 def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all letters of the words, lower-cased, others left out; and each code's word."""
-    text = "\n".join(words).lower()
+    """Codes of all letters of the words, lower-cased, others left out; and each code's word.
+
+    Each word has the code 0 before and after its letters.
+    """
+    text = "".join(f"\n{word}\n" for word in words).lower()
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    owner = np.cumsum(points == 10)
-    letter = ((points >= 97) & (points <= 122)) | ((points >= 0xDF) & (points != 0xF7))
-    codes = np.where(points < 123, points - 96, 27 + points % (LETTERS - 27))
+    mark = points == 10
+    owner = (np.cumsum(mark) - 1) // 2
+    letter = mark | ((points >= 97) & (points <= 122)) | ((points >= 0xDF) & (points != 0xF7))
+    codes = np.where(mark, 0, np.where(points < 123, points - 96, 27 + points % (LETTERS - 27)))
     return codes[letter].astype(np.int64), owner[letter]
 
 
@@ -110,7 +118,7 @@ class ToxicWords:
             short = np.fromiter((len(w) == 1 and w.isalpha() for w in words.vocabulary), bool, len(words.vocabulary))
             spots = np.flatnonzero(short[words.index])
             runs = np.split(spots, np.flatnonzero((np.diff(spots) > 1) | (np.diff(owner[spots]) > 0)) + 1)
-            runs = [r for r in runs if len(r) >= 4]
+            runs = [r for r in runs if len(r) >= 2]
             if runs:
                 joined = self.of_words(["".join(words.vocabulary[words.index[i]] for i in r) for r in runs])
                 rows = owner[[r[0] for r in runs]]
@@ -130,13 +138,34 @@ class ToxicWords:
 
 
 def _teaching_words(texts: list[str], labels: list[int]) -> tuple[list[str], list[str]]:
-    """Words that toxic texts share and others lack, and all words of other texts, common ones first."""
-    toxic, clean = Counter(), Counter()
-    for text, label in set(zip(texts, labels)):
-        (toxic if label else clean).update({w.strip(".,;:!?\"'()").lower() for w in text.split()})
-    least = max(3, 0.01 * sum(labels))
-    bad = [w for w, n in toxic.most_common() if n >= least and n >= 20 * clean[w] and len(w) >= 4]
-    return bad[:TRAINING_WORDS], sorted((w for w in clean if len(w) >= 3), key=lambda w: (-clean[w], w))
+    """Words that make texts toxic, and all words of other texts, common ones first.
+
+    A toxic word is one that other texts lack and that a hundredth of the toxic texts hold,
+    or LEAST_TEXTS of them that hold no word taught before it.  So a rare insult counts where it
+    is the only one, and rare words that merely stand beside insults are not taught.
+    """
+    toxic, clean = {}, Counter()
+    for number, (text, label) in enumerate(sorted(set(zip(texts, labels)))):
+        words = {w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in text.lower().split()}
+        if label:
+            for word in words:
+                toxic.setdefault(word, set()).add(number)
+        else:
+            clean.update(words)
+    holders = {w: t for w, t in toxic.items() if len(w) >= 2 and len(t) >= max(LEAST_TEXTS, 20 * clean[w])}
+    bad = sorted((w for w, t in holders.items() if len(t) >= 0.01 * sum(labels)), key=lambda w: (-len(holders[w]), w))
+    explained = set().union(*(holders[w] for w in bad))
+    queue = [(-len(t), w) for w, t in holders.items() if len(t) < 0.01 * sum(labels)]
+    heapq.heapify(queue)
+    while queue:
+        count, word = heapq.heappop(queue)
+        left = len(holders[word] - explained)
+        if left == -count:
+            bad.append(word)
+            explained |= holders[word]
+        elif left >= LEAST_TEXTS:
+            heapq.heappush(queue, (-left, word))
+    return bad[:TRAINING_WORDS], sorted((w for w in clean if len(w) >= 2), key=lambda w: (-clean[w], w))
 
 
 def _fit_words(bad: list[str], good: list[str], ridge: float = 1e-4) -> tuple[np.ndarray, float]:

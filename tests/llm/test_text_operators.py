@@ -216,6 +216,16 @@ def test_toxicity_model_sees_inserted_characters(docs):
     assert all(r.predicted == 0 for r in toxicity.score_toxicity(docs, model).collect())
 
 
+def test_toxicity_model_learns_short_and_rare_insults():
+    # "zuk" and "grobzwick" are made-up insults; the second is in 4 of 500 toxic texts.
+    clean = [_sentence(i) for i in range(500)]
+    toxic = [f"{_sentence(i + 1000)} {'grobzwick' if i < 4 else 'zuk'} {_sentence(i + 2000, 5)}" for i in range(500)]
+    model = toxicity.fit(clean + toxic, [0] * 500 + [1] * 500)
+    score = lambda text: float(model.score(toxicity.pa.array([text], toxicity.pa.large_string()))[0])
+    for insult in ("zuk", "Zuk!", "z u k", "grobzwick"):
+        assert score(f"{_sentence(9000)} {insult} {_sentence(9001, 4)}") > 0.5 > score(_sentence(9000))
+
+
 def test_queries_run_on_the_odd_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     count = spark.read.parquet(f"{folder}/documents.parquet").count()
