@@ -3,8 +3,8 @@
 Row features: intraday range, intraday return and day-over-day volume change
 (after a forward fill of volume); the label series is the running sum of
 day-over-day adjusted-close returns over a symbol's whole history.  The
-ordered steps use the blocked scans of ``stockyard.operators.scan`` so a hot
-symbol, or the whole-table variant, never lands in a single task.
+ordered steps use the range-partitioned scans of ``stockyard.operators.scan``,
+so a hot symbol, or the whole-table variant, never lands in a single task.
 """
 
 from __future__ import annotations
@@ -14,12 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import null_double, is_infinite, nan_to_null, packed_order, year_of
-from stockyard.operators.scan import DEFAULT_HOT_ROWS, assign_blocks, fill_forward, running_sum
+from stockyard.functions.columns import null_double, is_infinite, nan_to_null, year_of
+from stockyard.operators.scan import SortedRows, fill_forward, running_sum, sort_rows
 from stockyard.schemas import FEATURE_COLUMNS, LABEL_COLUMN, PRICE_COLUMNS
 
-_EPOCH = "1900-01-01"
-
 
 def zero_if_missing(c: Column) -> Column:
     """Null and NaN become 0; infinities stay."""
@@ -40,37 +38,20 @@ def intraday_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def volume_change(
-    df: DataFrame,
-    segment: Sequence[str],
-    order: Column,
-    coarse: dict,
-    fine: dict,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
+def volume_change(rows: SortedRows) -> SortedRows:
     """Fill volume forward, then compare it with the previous row's volume."""
-    blocks = assign_blocks(df, segment, coarse, fine, hot_rows)
-    filled = fill_forward(blocks, order, ["volume"]).frame
-    return filled.withColumn(
-        "volume_change", ratio_change(F.col("volume_filled"), F.col("volume_prev"))
-    ).drop("volume_filled", "volume_prev", *coarse, *fine)
+    filled = fill_forward(rows, ["volume"])
+    change = ratio_change(F.col("volume_filled"), F.col("volume_prev"))
+    return filled.with_frame(filled.frame.withColumn("volume_change", change).drop("volume_filled", "volume_prev"))
 
 
-def history_blocks(tiebreak: str, hot_rows: int) -> tuple[dict, dict]:
-    """Coarse (year) and fine (day, tie-break bucket) blocks for a per-symbol scan."""
-    coarse = {"_blk_year": F.year("date")}
-    fine = {
-        "_blk_day": F.datediff(F.col("date"), F.lit(_EPOCH)),
-        "_blk_part": F.floor(F.col(tiebreak) / hot_rows),
-    }
-    return coarse, fine
+def _table_order(history: DataFrame, tiebreak: str, partitions: int | None) -> SortedRows:
+    """The whole history as one sequence: by year, symbol, date and tie-break."""
+    return sort_rows(history.withColumn("_year", F.year("date")), [], ["_year", "stock_symbol", "date", tiebreak], partitions)
 
 
 def daily_features(
-    history: DataFrame,
-    tiebreak: str = "row_id",
-    whole_table: bool = False,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    history: DataFrame, tiebreak: str = "row_id", whole_table: bool = False, partitions: int | None = None
 ) -> DataFrame:
     """Add price_range, daily_return and volume_change to every history row.
 
@@ -78,31 +59,24 @@ def daily_features(
     the fill and the previous row run over one sequence ordered by
     (year, stock_symbol, date, tiebreak), across symbols.
     """
-    order = packed_order("date", tiebreak)
-    coarse, fine = history_blocks(tiebreak, hot_rows)
     rows = intraday_columns(history)
     if whole_table:
-        coarse = {"_blk_year": F.year("date"), "_blk_symbol": F.col("stock_symbol")}
-        return volume_change(rows, [], order, coarse, fine, hot_rows)
-    return volume_change(rows, ["stock_symbol"], order, coarse, fine, hot_rows)
+        return volume_change(_table_order(rows, tiebreak, partitions)).rows().drop("_year")
+    return volume_change(sort_rows(rows, ["stock_symbol"], ["date", tiebreak], partitions)).rows()
 
 
-def cumulative_return(
-    history: DataFrame, tiebreak: str = "row_id", hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
+def _returns(rows: SortedRows, fills: Sequence[str] = ()) -> SortedRows:
+    """Fill ``_adj`` and the other columns in one pass; add day_return and its running sum."""
+    filled = fill_forward(rows, ["_adj", *fills])
+    day_return = ratio_change(F.col("_adj_filled"), F.col("_adj_prev"))
+    with_return = filled.frame.withColumn("day_return", day_return).drop("_adj", "_adj_filled", "_adj_prev")
+    return running_sum(filled.with_frame(with_return), "day_return", "cumulative_return")
+
+
+def cumulative_return(history: DataFrame, tiebreak: str = "row_id", partitions: int | None = None) -> DataFrame:
     """Add day_return and cumulative_return (running, never reset) per symbol."""
-    order = packed_order("date", tiebreak)
-    coarse, fine = history_blocks(tiebreak, hot_rows)
     rows = history.withColumn("_adj", nan_to_null("adj_close"))
-    blocks = assign_blocks(rows, ["stock_symbol"], coarse, fine, hot_rows)
-    filled = fill_forward(blocks, order, ["_adj"])
-    with_return = filled.frame.withColumn(
-        "day_return", ratio_change(F.col("_adj_filled"), F.col("_adj_prev"))
-    )
-    summed = running_sum(
-        type(blocks)(with_return, blocks.segment, blocks.columns), order, "day_return", "cumulative_return"
-    )
-    return summed.frame.drop("_adj", "_adj_filled", "_adj_prev", *coarse, *fine)
+    return _returns(sort_rows(rows, ["stock_symbol"], ["date", tiebreak], partitions)).rows()
 
 
 def annual_features(rows: DataFrame, group: Sequence[str], label_order: Column | None = None) -> DataFrame:
@@ -132,37 +106,26 @@ def finite_rows(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     return features.where(ok)
 
 
-def _labelled_rows(history: DataFrame, whole_table: bool, hot_rows: int) -> DataFrame:
+def _labelled_rows(history: DataFrame, whole_table: bool, partitions: int | None) -> DataFrame:
     """History rows with daily_return, volume_change and cumulative_return.
 
     Per symbol, the volume fill, the adjusted-close fill and the running sum
-    share one block assignment, segment and order, so they run as one
-    blocked pass: one hot-block count, one window partitioning and one carry
-    join per scan instead of one set per feature.
+    share one sort.
     """
-    order = packed_order("date", "row_id")
-    coarse, fine = history_blocks("row_id", hot_rows)
     rows = intraday_columns(history)
-    fills = ["volume", "_adj"]
     if whole_table:
-        wide = {"_blk_year": F.year("date"), "_blk_symbol": F.col("stock_symbol")}
-        rows = volume_change(rows, [], order, wide, fine, hot_rows)
-        fills = ["_adj"]
+        rows = volume_change(_table_order(rows, "row_id", partitions)).rows().drop("_year")
     rows = rows.withColumn("_adj", nan_to_null("adj_close"))
-    blocks = assign_blocks(rows, ["stock_symbol"], coarse, fine, hot_rows)
-    filled = fill_forward(blocks, order, fills).frame
-    filled = filled.withColumn("day_return", ratio_change(F.col("_adj_filled"), F.col("_adj_prev")))
-    if not whole_table:
-        filled = filled.withColumn("volume_change", ratio_change(F.col("volume_filled"), F.col("volume_prev")))
-    summed = running_sum(type(blocks)(filled, blocks.segment, blocks.columns), order, "day_return", "cumulative_return")
-    return summed.frame
+    in_order = sort_rows(rows, ["stock_symbol"], ["date", "row_id"], partitions)
+    if whole_table:
+        return _returns(in_order).rows()
+    change = ratio_change(F.col("volume_filled"), F.col("volume_prev"))
+    return _returns(in_order, ["volume"]).rows().withColumn("volume_change", change)
 
 
-def training_features(
-    history: DataFrame, whole_table: bool = False, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
+def training_features(history: DataFrame, whole_table: bool = False, partitions: int | None = None) -> DataFrame:
     """Annual features and label per (stock_symbol, year) of the history."""
-    labelled = _labelled_rows(history, whole_table, hot_rows)
-    annual = annual_features(labelled, ["stock_symbol"], packed_order("date", "row_id"))
+    labelled = _labelled_rows(history, whole_table, partitions)
+    annual = annual_features(labelled, ["stock_symbol"], F.struct("date", "row_id"))
     annual = annual.select("stock_symbol", "year", *FEATURE_COLUMNS, LABEL_COLUMN)
     return finite_rows(annual, FEATURE_COLUMNS + [LABEL_COLUMN])

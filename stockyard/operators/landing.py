@@ -3,7 +3,7 @@
 Headers are line 1 of each file.  The per-file header table is small (one row
 per file) and is joined to the data lines, so fields are matched by name
 however a file orders its columns.  Parsing is column expressions only; the
-forward fill is a blocked scan per (file, symbol) in line order.
+forward fill is a range-partitioned scan per (file, symbol) in line order.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockyard.functions.columns import packed_order
 from stockyard.functions.parsing import parse_date, parse_number, parse_volume, strip_line_end
 from stockyard.operators.joins import small_side
-from stockyard.operators.scan import DEFAULT_HOT_ROWS, assign_blocks, fill_forward
+from stockyard.operators.scan import fill_forward, sort_rows
 from stockyard.schemas import BAR_COLUMNS, EXPORT_COLUMNS, NUMERIC_COLUMNS, PRICE_COLUMNS
 
 YEARLY_PREFIX = "incoming/"
@@ -102,7 +102,7 @@ def bar_values(symbol_field: str = "stock_symbol") -> list[Column]:
 
 
 def clean_yearly_files(
-    lines: DataFrame, per_symbol: bool = True, hot_rows: int = DEFAULT_HOT_ROWS, prefix: str = YEARLY_PREFIX
+    lines: DataFrame, per_symbol: bool = True, prefix: str = YEARLY_PREFIX, partitions: int | None = None
 ) -> DataFrame:
     """Validate, parse and clean the landed yearly files.
 
@@ -118,8 +118,7 @@ def clean_yearly_files(
         F.col("date").isNotNull() & F.col("stock_symbol").isNotNull() & (F.col("stock_symbol") != "")
     )
     segment = ["source_file", "stock_symbol"] if per_symbol else ["source_file"]
-    blocks = assign_blocks(bars, segment, {}, {"_blk_line": F.floor(F.col("line_no") / hot_rows)}, hot_rows)
-    filled = fill_forward(blocks, F.col("line_no"), NUMERIC_COLUMNS).frame
+    filled = fill_forward(sort_rows(bars, segment, ["line_no"], partitions), NUMERIC_COLUMNS).rows()
     return filled.select(
         "source_file",
         "line_no",

@@ -1,174 +1,129 @@
-"""Ordered scans (forward fill, previous row, running sum) that stay
-distributed when one segment is very large.
+"""Ordered scans (forward fill, previous row, running sum, moving frames) that
+stay distributed when one segment is very large.
 
 A window partitioned by symbol sends a whole symbol to one task, and a window
-with no partition sends the whole table to one task.  These helpers split
-each segment into *blocks* that are contiguous in the scan order:
-
-1. the window runs inside each block (bounded work per task);
-2. each block is summarised (its last non-null value, or its sum);
-3. the summaries are scanned across blocks, which is a much smaller table;
-4. the carry of the blocks before is joined back to every row.
-
-Blocks are the segment plus ``coarse`` columns (for example the year).  A
-coarse block holding more than ``hot_rows`` rows is split further by
-``fine`` columns (for example the date and ``row_id div hot_rows``), so a
-hot symbol is spread over many tasks instead of one.
+with no partition sends the whole table to one task.  Here the rows are
+sorted once by (segment, order) into range partitions of about equal size, so
+a large segment covers several partitions:
+
+1. the window runs inside each partition;
+2. a segment that goes on from one partition to the next hands over one carry
+   row (its last values, or its sum), so there are fewer carry rows than
+   partitions;
+3. the carry is broadcast back to the rows of the later partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Coarse blocks above this many rows are split by their fine columns.
-DEFAULT_HOT_ROWS = 4_000_000
-# The hot-block table is broadcast only below this many keys; its size is
-# bounded by total rows / hot_rows in any case.
-BROADCAST_KEY_LIMIT = 200_000
-_NOT_HOT = -1
+_PART = "_part"
+#: Rows of a segment that one window task of a moving frame holds.
+FRAME_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
-class Blocks:
-    """A blocked frame: ``frame`` carries the block columns ``columns``."""
+class SortedRows:
+    """Rows in range partitions: ``frame`` carries the partition number in ``_part``."""
 
     frame: DataFrame
     segment: tuple[str, ...]
-    columns: tuple[str, ...]
+    order: tuple[str, ...]
 
+    def with_frame(self, frame: DataFrame) -> SortedRows:
+        """The same partitions with other columns."""
+        return SortedRows(frame, self.segment, self.order)
 
-def assign_blocks(
-    df: DataFrame,
-    segment: Sequence[str],
-    coarse: Mapping[str, Column],
-    fine: Mapping[str, Column],
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> Blocks:
-    """Add block columns; ``coarse`` and ``fine`` must follow the scan order.
+    def rows(self) -> DataFrame:
+        return self.frame.drop(_PART)
 
-    Fine columns are BIGINT and hold -1 outside hot blocks.
+
+def sort_rows(df: DataFrame, segment: Sequence[str], order: Sequence[str], partitions: int | None = None) -> SortedRows:
+    """Range-partition ``df`` by its segment and order columns.
+
+    The session's shuffle partitions apply unless ``partitions`` is given.
+    The checkpoint fixes which rows share a partition, because range bounds
+    are sampled anew whenever a plan runs again.
     """
-    segment = tuple(segment)
-    keyed = df.withColumns(dict(coarse)) if coarse else df
-    columns = tuple(coarse)
-    if fine:
-        keys = list(segment) + list(coarse)
-        hot = (
-            keyed.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > hot_rows)
-            .select(*keys, F.lit(True).alias("_hot"))
-            .checkpoint()
-        )
-        side = F.broadcast(hot) if hot.count() <= BROADCAST_KEY_LIMIT else hot
-        keyed = keyed.join(side, on=keys, how="left") if keys else keyed.crossJoin(side)
-        keyed = keyed.withColumns(
-            {
-                name: F.when(F.col("_hot"), expr.cast("long")).otherwise(F.lit(_NOT_HOT).cast("long"))
-                for name, expr in fine.items()
-            }
-        ).drop("_hot")
-        columns += tuple(fine)
-    return Blocks(keyed, segment, columns)
-
-
-def _window(b: Blocks, order: Column) -> Window:
-    return Window.partitionBy(*b.segment, *b.columns).orderBy(order)
-
-
-def _carry_join(b: Blocks, local: DataFrame, summary: DataFrame) -> DataFrame:
-    keys = list(b.segment) + list(b.columns)
-    return local.join(summary, on=keys, how="left")
-
-
-def fill_forward(b: Blocks, order: Column, columns: Sequence[str]) -> Blocks:
-    """Add ``<c>_filled`` (last non-null value up to this row) and ``<c>_prev``
-    (the previous row's filled value) per segment, in ``order``.
+    keys = [*segment, *order]
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    fixed = ranged.withColumn(_PART, F.spark_partition_id()).checkpoint()
+    return SortedRows(fixed, tuple(segment), tuple(order))
+
+
+def _window(s: SortedRows) -> WindowSpec:
+    return Window.partitionBy(_PART, *s.segment).orderBy(*s.order)
 
-    ``order`` must be a single sortable column giving the row order inside a
-    block; blocks themselves are ordered by their block columns.
+
+def _with_carry(s: SortedRows, rows: DataFrame, summary: DataFrame, carried: dict[str, Column]) -> DataFrame:
+    """Join each partition's carry to its rows; ``summary`` has one row per partition and segment.
+
+    Only a partition's first segment can have begun earlier, so at most one
+    row per partition is left to broadcast.
     """
-    w = _window(b, order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    local = b.frame.withColumns(
-        {
-            **{f"_{c}_loc": F.last(c, ignorenulls=True).over(upto) for c in columns},
-            **{f"_{c}_locprev": F.last(c, ignorenulls=True).over(before) for c in columns},
-        }
-    )
-    keys = list(b.segment) + list(b.columns)
-    summary = b.frame.groupBy(*keys).agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(f"_{c}_blast") for c in columns]
+    keys = [_PART, *s.segment]
+    earlier = Window.partitionBy(*s.segment).orderBy(_PART)
+    handed = summary.select(
+        *keys,
+        F.row_number().over(earlier).alias("_nth"),
+        *[c.over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name, c in carried.items()],
     )
-    carried = _scan_blocks_last(summary, b.segment, b.columns, [f"_{c}_blast" for c in columns])
-    joined = _carry_join(b, local, carried)
-    out = joined.withColumns(
+    return rows.join(F.broadcast(handed.where("_nth > 1").drop("_nth")), on=keys, how="left")
+
+
+def fill_forward(s: SortedRows, columns: Sequence[str]) -> SortedRows:
+    """Add ``<c>_filled`` (last non-null value up to this row) and ``<c>_prev``
+    (the previous row's filled value) per segment."""
+    upto = _window(s).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = _window(s).rowsBetween(Window.unboundedPreceding, -1)
+    local = s.frame.withColumns(
         {
-            **{f"{c}_filled": F.coalesce(f"_{c}_loc", f"_{c}_blast_carry") for c in columns},
-            **{f"{c}_prev": F.coalesce(f"_{c}_locprev", f"_{c}_blast_carry") for c in columns},
+            **{f"{c}_filled": F.last(c, ignorenulls=True).over(upto) for c in columns},
+            **{f"{c}_prev": F.last(c, ignorenulls=True).over(before) for c in columns},
         }
     )
-    drop = [f"_{c}_{s}" for c in columns for s in ("loc", "locprev", "blast_carry")]
-    return Blocks(out.drop(*drop), b.segment, b.columns)
+    place = F.struct(*s.order)
+    summary = s.frame.groupBy(_PART, *s.segment).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(f"_{c}_last") for c in columns]
+    )
+    carried = {f"_{c}_carry": F.last(f"_{c}_last", ignorenulls=True) for c in columns}
+    joined = _with_carry(s, local, summary, carried)
+    filled = {f"{c}_{kind}": F.coalesce(f"{c}_{kind}", f"_{c}_carry") for c in columns for kind in ("filled", "prev")}
+    return s.with_frame(joined.withColumns(filled).drop(*carried))
 
 
-def running_sum(b: Blocks, order: Column, value: str, name: str) -> Blocks:
+def running_sum(s: SortedRows, value: str, name: str) -> SortedRows:
     """Add ``name``: the sum of ``value`` over the segment up to this row."""
-    w = _window(b, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = b.frame.withColumn("_loc_sum", F.sum(value).over(w))
-    keys = list(b.segment) + list(b.columns)
-    summary = b.frame.groupBy(*keys).agg(F.sum(value).alias("_bsum"))
-    carried = _scan_blocks_sum(summary, b.segment, b.columns, "_bsum")
-    joined = _carry_join(b, local, carried)
-    out = joined.withColumn(name, F.col("_loc_sum") + F.coalesce("_bsum_carry", F.lit(0.0)))
-    return Blocks(out.drop("_loc_sum", "_bsum_carry"), b.segment, b.columns)
-
-
-def _scan_blocks_last(summary: DataFrame, segment, block_cols, values) -> DataFrame:
-    """Per block: the last non-null value of each column over earlier blocks."""
-    if segment or len(block_cols) < 2:
-        w = Window.partitionBy(*segment).orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return summary.select(
-            *segment, *block_cols, *[F.last(v, ignorenulls=True).over(w).alias(f"{v}_carry") for v in values]
-        )
-    # No segment: scan inside the first block column, then across its values.
-    head, rest = block_cols[0], list(block_cols[1:])
-    order = F.struct(*rest)
-    inner = Window.partitionBy(head).orderBy(*rest).rowsBetween(Window.unboundedPreceding, -1)
-    local = summary.select(
-        head, *rest, *values, *[F.last(v, ignorenulls=True).over(inner).alias(f"{v}_in") for v in values]
-    )
-    per_head = summary.groupBy(head).agg(
-        *[F.max_by(v, F.when(F.col(v).isNotNull(), order)).alias(v) for v in values]
-    )
-    across = Window.orderBy(head).rowsBetween(Window.unboundedPreceding, -1)
-    head_carry = per_head.select(head, *[F.last(v, ignorenulls=True).over(across).alias(f"{v}_hc") for v in values])
-    joined = local.join(head_carry, on=[head], how="left")
-    return joined.select(
-        head, *rest, *[F.coalesce(f"{v}_in", f"{v}_hc").alias(f"{v}_carry") for v in values]
-    )
+    local = s.frame.withColumn(name, F.sum(value).over(_window(s).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    summary = s.frame.groupBy(_PART, *s.segment).agg(F.sum(value).alias("_total"))
+    joined = _with_carry(s, local, summary, {"_carry": F.sum("_total")})
+    total = F.when(F.col("_carry").isNull(), F.col(name)).otherwise(F.coalesce(name, F.lit(0)) + F.col("_carry"))
+    return s.with_frame(joined.withColumn(name, total).drop("_carry"))
 
 
-def _scan_blocks_sum(summary: DataFrame, segment, block_cols, value) -> DataFrame:
-    """Per block: the sum of ``value`` over earlier blocks of the segment."""
-    if segment or len(block_cols) < 2:
-        w = Window.partitionBy(*segment).orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return summary.select(*segment, *block_cols, F.sum(value).over(w).alias(f"{value}_carry"))
-    head, rest = block_cols[0], list(block_cols[1:])
-    inner = Window.partitionBy(head).orderBy(*rest).rowsBetween(Window.unboundedPreceding, -1)
-    local = summary.select(head, *rest, F.sum(value).over(inner).alias("_in"))
-    per_head = summary.groupBy(head).agg(F.sum(value).alias("_hsum"))
-    across = Window.orderBy(head).rowsBetween(Window.unboundedPreceding, -1)
-    head_carry = per_head.select(head, F.sum("_hsum").over(across).alias("_hc"))
-    joined = local.join(head_carry, on=[head], how="left")
-    return joined.select(
-        head, *rest, (F.coalesce("_in", F.lit(0.0)) + F.coalesce("_hc", F.lit(0.0))).alias(f"{value}_carry")
+def moving_frames(s: SortedRows, rows_before: int, frame_rows: int = FRAME_ROWS) -> tuple[DataFrame, WindowSpec, Column]:
+    """Cut long segments so that a frame of ``rows_before`` earlier rows fits in one task.
+
+    Rows are numbered within their segment and cut into stretches of
+    ``frame_rows``; each stretch borrows the last ``rows_before`` rows of the
+    one before it.  Returns the rows with the borrowed ones, the window to
+    aggregate over, and the condition that drops the borrowed rows afterwards.
+    ``_place`` numbers a segment's rows from 1.
+    """
+    if frame_rows < rows_before:
+        raise ValueError("a stretch must hold the rows that the next one borrows")
+    numbered = running_sum(s.with_frame(s.frame.withColumn("_one", F.lit(1).cast("long"))), "_one", "_place").rows()
+    own = F.floor((F.col("_place") - 1) / frame_rows)
+    lent = (F.col("_place") - 1) % frame_rows >= frame_rows - rows_before
+    spread = numbered.drop("_one").withColumn("_own", own).withColumn(
+        "_stretch", F.explode(F.when(lent, F.array("_own", F.col("_own") + 1)).otherwise(F.array("_own")))
     )
+    window = Window.partitionBy(*s.segment, "_stretch").orderBy("_place")
+    return spread, window, F.col("_own") == F.col("_stretch")
 
 
 def global_positions(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:

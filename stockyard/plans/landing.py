@@ -9,6 +9,7 @@ from stockyard.functions.columns import packed_order
 from stockyard.operators import features, history, landing
 from stockyard.operators.insights import annual_insights
 from stockyard.operators.joins import one_row
+from stockyard.operators.scan import sort_rows
 from stockyard.schemas import FEATURE_COLUMNS, RAW_BARS
 from stockyard.session import read_table
 
@@ -110,19 +111,14 @@ def scoring_features(spark: SparkSession, data_dir: str, file_order: bool = Fals
     return file_features(cleaned, file_order=file_order)
 
 
-def file_features(cleaned: DataFrame, file_order: bool = False, hot_rows: int | None = None) -> DataFrame:
+def file_features(cleaned: DataFrame, file_order: bool = False, partitions: int | None = None) -> DataFrame:
     """Scoring features per (source_file, stock_symbol, year); the lag restarts per file."""
-    from stockyard.operators.scan import DEFAULT_HOT_ROWS
-
-    hot = hot_rows or DEFAULT_HOT_ROWS
     rows = features.intraday_columns(cleaned)
-    order = packed_order("date", "line_no")
-    fine = {"_blk_day": F.datediff(F.col("date"), F.lit("1900-01-01")), "_blk_line": F.floor(F.col("line_no") / hot)}
     if file_order:
-        rows = features.volume_change(rows, ["source_file"], order, {"_blk_symbol": F.col("stock_symbol")}, fine, hot)
+        in_order = sort_rows(rows, ["source_file"], ["stock_symbol", "date", "line_no"], partitions)
     else:
-        rows = features.volume_change(rows, ["source_file", "stock_symbol"], order, {}, fine, hot)
-    annual = features.annual_features(rows, ["source_file", "stock_symbol"])
+        in_order = sort_rows(rows, ["source_file", "stock_symbol"], ["date", "line_no"], partitions)
+    annual = features.annual_features(features.volume_change(in_order).rows(), ["source_file", "stock_symbol"])
     return annual.select("source_file", "stock_symbol", "year", *FEATURE_COLUMNS)
 
 

@@ -1,10 +1,10 @@
-"""Blocked scans give the same answer whether or not hot blocks are split."""
+"""Ordered scans give the same answer however many partitions a segment covers."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockyard.operators import features
-from stockyard.operators.scan import assign_blocks, fill_forward, global_positions, running_sum
+from stockyard.operators.scan import fill_forward, global_positions, moving_frames, running_sum, sort_rows
 from tests.oracle import assert_same, duck, reference_sql
 
 
@@ -14,36 +14,36 @@ def history(spark, sf001):
 
 
 @pytest.mark.parametrize("whole_table", [False, True])
-def test_daily_features_with_split_hot_blocks(spark, sf001, history, whole_table):
+def test_daily_features_over_many_partitions(spark, sf001, history, whole_table):
     name = "daily_features_whole_table" if whole_table else "daily_features"
-    got = features.daily_features(history, whole_table=whole_table, hot_rows=7).select(
+    got = features.daily_features(history, whole_table=whole_table, partitions=61).select(
         "row_id", "stock_symbol", "date", "price_range", "daily_return", "volume_change"
     )
     assert_same(got, duck(reference_sql(name), sf001), ["row_id"], rel=1e-7)
 
 
-def test_cumulative_return_with_split_hot_blocks(spark, sf001, history):
-    got = features.cumulative_return(history, hot_rows=5).select(
+def test_cumulative_return_over_many_partitions(spark, sf001, history):
+    got = features.cumulative_return(history, partitions=61).select(
         "row_id", "stock_symbol", "date", "day_return", "cumulative_return"
     )
     assert_same(got, duck(reference_sql("cumulative_return"), sf001), ["row_id"], rel=1e-7)
 
 
 @pytest.mark.parametrize("whole_table", [False, True])
-def test_training_features_with_split_hot_blocks(spark, sf001, history, whole_table):
+def test_training_features_over_many_partitions(spark, sf001, history, whole_table):
     name = "training_features_whole_table" if whole_table else "training_features"
-    got = features.training_features(history, whole_table=whole_table, hot_rows=6)
+    got = features.training_features(history, whole_table=whole_table, partitions=61)
     expected = duck(reference_sql(name), sf001)
     assert_same(got.select(*expected.columns), expected, ["stock_symbol", "year"], rel=1e-7)
 
 
 @pytest.mark.parametrize("per_symbol", [True, False])
-def test_landed_file_cleaning_with_split_hot_blocks(spark, sf001, per_symbol):
+def test_landed_file_cleaning_over_many_partitions(spark, sf001, per_symbol):
     from stockyard.operators.landing import clean_yearly_files
 
     name = "clean_landed_files" if per_symbol else "clean_landed_files_file_order"
     lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
-    got = clean_yearly_files(lines, per_symbol=per_symbol, hot_rows=4)
+    got = clean_yearly_files(lines, per_symbol=per_symbol, partitions=61)
     expected = duck(reference_sql(name), sf001)
     assert_same(got.select(*expected.columns), expected, ["source_file", "line_no"], rel=1e-7)
 
@@ -51,11 +51,9 @@ def test_landed_file_cleaning_with_split_hot_blocks(spark, sf001, per_symbol):
 def test_fill_and_sum_on_made_up_rows(spark):
     rows = [("a", i, v) for i, v in enumerate([None, 2.0, None, None, 5.0, None])] + [("b", 0, None), ("b", 1, 1.0)]
     df = spark.createDataFrame(rows, "seg string, pos long, v double")
-    blocks = assign_blocks(df, ["seg"], {}, {"_p": F.col("pos")}, hot_rows=1)
-    filled = fill_forward(blocks, F.col("pos"), ["v"])
-    summed = running_sum(
-        type(blocks)(filled.frame.withColumn("x", F.lit(1.0)), blocks.segment, blocks.columns), F.col("pos"), "x", "n"
-    )
+    filled = fill_forward(sort_rows(df, ["seg"], ["pos"], partitions=5), ["v"])
+    assert filled.frame.where("seg = 'a'").select("_part").distinct().count() > 1
+    summed = running_sum(filled.with_frame(filled.frame.withColumn("x", F.lit(1.0))), "x", "n")
     got = {(r.seg, r.pos): (r.v_filled, r.v_prev, r.n) for r in summed.frame.collect()}
     assert got[("a", 0)] == (None, None, 1.0)
     assert got[("a", 2)] == (2.0, 2.0, 3.0)
@@ -65,6 +63,16 @@ def test_fill_and_sum_on_made_up_rows(spark):
     assert got[("b", 1)] == (1.0, None, 2.0)
 
 
+def test_moving_frames_borrow_the_rows_before(spark):
+    df = spark.range(0, 500).select((F.col("id") % 50 == 0).alias("seg"), F.col("id").alias("pos"))
+    rows, window, own = moving_frames(sort_rows(df, ["seg"], ["pos"], partitions=9), rows_before=3, frame_rows=7)
+    got = rows.withColumn("last", F.collect_list("pos").over(window.rowsBetween(-3, 0))).where(own).collect()
+    assert len(got) == 500
+    for seg in (True, False):
+        places = [i for i in range(500) if (i % 50 == 0) == seg]
+        assert {r.pos: r["last"] for r in got if r.seg == seg} == {p: places[max(0, i - 3) : i + 1] for i, p in enumerate(places)}
+
+
 def test_global_positions_are_dense_and_ordered(spark):
     df = spark.range(0, 5000, numPartitions=7).withColumn("k", (F.col("id") * 7919) % 5000)
     out = global_positions(df, ["k"], "position").collect()
