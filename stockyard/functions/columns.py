@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,10 +12,10 @@ def null_double() -> Column:
     return F.lit(None).cast("double")
 
 
-# Ordering keys pack a date and an integer tie-break into one BIGINT so that
+# Ordering keys pack a date and a BIGINT tie-break into one decimal so that
 # first/last lookups stay inside hash aggregation (a struct key forces a
-# sort-based aggregate).  The tie-break must lie in [0, 2**TIEBREAK_BITS).
-TIEBREAK_BITS = 45
+# sort-based aggregate).
+_TIEBREAKS = Decimal(1 << 64)
 _EPOCH = "1900-01-01"
 
 
@@ -29,15 +31,18 @@ def year_of(c: Column | str) -> Column:
 
 
 def packed_order(date: Column | str, tiebreak: Column | str) -> Column:
-    """A BIGINT that orders rows by (date, tiebreak); rows without a date are ordered by tiebreak alone."""
+    """One number that orders rows by (date, tiebreak); rows without a date are ordered by tiebreak alone."""
     date = F.col(date) if isinstance(date, str) else date
     tiebreak = F.col(tiebreak) if isinstance(tiebreak, str) else tiebreak
-    days = F.coalesce(F.datediff(date, F.lit(_EPOCH)), F.lit(0)).cast("long")
-    tb = tiebreak.cast("long")
-    checked = F.when(
-        (tb >= 0) & (tb < F.lit(1 << TIEBREAK_BITS)), tb
-    ).otherwise(F.raise_error(F.lit("ordering tie-break out of packable range")).cast("long"))
-    return F.shiftleft(days, TIEBREAK_BITS) + checked
+    days = F.coalesce(F.datediff(date, F.lit(_EPOCH)), F.lit(0)).cast("decimal(10,0)")
+    return days * F.lit(_TIEBREAKS) + tiebreak.cast("decimal(19,0)")
+
+
+def as_written(c: Column | str) -> Column:
+    """A price as the decimal number it is written as; null beyond 8 decimals or 10 digits before them."""
+    c = F.col(c) if isinstance(c, str) else c
+    exact = c.try_cast("decimal(18,8)")
+    return F.when(exact.cast("double") == c, exact)
 
 
 def is_infinite(c: Column | str) -> Column:

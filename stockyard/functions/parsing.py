@@ -31,8 +31,8 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_volume(text: Column) -> Column:
-    """A volume as BIGINT: decimal text such as '1200.0' gives 1200."""
-    return parse_number(text).try_cast("bigint")
+    """A volume as BIGINT, every digit kept: decimal text such as '1200.0' gives 1200."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("decimal(38,6)").try_cast("bigint"))
 
 
 def strip_line_end(line: Column) -> Column:

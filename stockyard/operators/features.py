@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import null_double, is_infinite, nan_to_null, year_of
-from stockyard.operators.scan import SortedRows, fill_forward, running_sum, sort_rows
+from stockyard.operators.scan import FRAME_ROWS, SortedRows, fill_forward, moving_frames, running_sum, sort_rows
 from stockyard.schemas import FEATURE_COLUMNS, LABEL_COLUMN, PRICE_COLUMNS
 
 
@@ -79,6 +79,22 @@ def cumulative_return(history: DataFrame, tiebreak: str = "row_id", partitions:
     return _returns(sort_rows(rows, ["stock_symbol"], ["date", tiebreak], partitions)).rows()
 
 
+def moving_averages(
+    history: DataFrame, spans: Sequence[int] = (50, 200), partitions: int | None = None, frame_rows: int = FRAME_ROWS
+) -> DataFrame:
+    """Per symbol and day the close and its mean over the latest ``spans`` days, as ma_<span>.
+
+    Days without a close do not count; of several rows for a day the one with
+    the greatest row_id does.  An average is null until there are enough days.
+    """
+    closes = history.select("stock_symbol", "date", "row_id", nan_to_null("close").alias("close")).where("close IS NOT NULL")
+    days = closes.groupBy("stock_symbol", "date").agg(F.max_by("close", "row_id").alias("close"))
+    in_order = sort_rows(days, ["stock_symbol"], ["date"], partitions)
+    rows, window, own = moving_frames(in_order, max(spans) - 1, frame_rows)
+    means = {f"ma_{n}": F.when(F.col("_place") >= n, F.avg("close").over(window.rowsBetween(1 - n, 0))) for n in spans}
+    return rows.withColumns(means).where(own).select("stock_symbol", "date", "close", *means)
+
+
 def annual_features(rows: DataFrame, group: Sequence[str], label_order: Column | None = None) -> DataFrame:
     """Nine annual features per group (and the label when ``label_order`` is given).
 

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockyard.functions.columns import packed_order
 from stockyard.functions.parsing import parse_date, parse_number, parse_volume, strip_line_end
 from stockyard.operators.joins import small_side
-from stockyard.operators.scan import fill_forward, sort_rows
-from stockyard.schemas import BAR_COLUMNS, EXPORT_COLUMNS, NUMERIC_COLUMNS, PRICE_COLUMNS
+from stockyard.operators.scan import fill_forward, running_sum, sort_rows
+from stockyard.schemas import BAR_COLUMNS, BARS, EXPORT_COLUMNS, NUMERIC_COLUMNS, PRICE_COLUMNS
+from stockyard.sources.versions import Change, read_current
 
 YEARLY_PREFIX = "incoming/"
 EXPORT_PREFIX = "exports/"
@@ -128,17 +130,26 @@ def clean_yearly_files(
     )
 
 
-def write_cleaned_files(cleaned: DataFrame, out_dir: str) -> None:
-    """Write each cleaned file (one folder per source file) sorted by symbol, then date."""
+def write_cleaned_files(change: Change, cleaned: DataFrame, checks: DataFrame) -> None:
+    """Write each cleaned file as headed CSV, sorted by symbol, date and line.
+
+    An earlier version of a file is replaced, also by nothing when it has no
+    clean row any more.  ``checks`` are the batch's header checks; rejected
+    files go to the table rejected_files with their first missing column.
+    """
     order = ["source_file", "stock_symbol", "date", "line_no"]
-    (
-        cleaned.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .partitionBy("source_file")
-        .option("header", True)
-        .csv(out_dir)
-    )
+    rows = cleaned.repartitionByRange(*order).sortWithinPartitions(*order).select("source_file", *BAR_COLUMNS)
+    change.replace("cleaned_files", rows, by="source_file", parts=checks, as_csv=True)
+    rejected = checks.where(F.col("missing_column").isNotNull()).select("source_file", "missing_column")
+    change.replace("rejected_files", rejected, by="source_file", parts=checks)
+
+
+def read_cleaned_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned files' rows in force, with each row's number in its file, from 1."""
+    schema = T.StructType([*[BARS[c] for c in BAR_COLUMNS], T.StructField("source_file", T.StringType())])
+    rows = read_current(spark, folder, "cleaned_files", schema, by="source_file", as_csv=True)
+    in_order = sort_rows(rows.withColumn("_one", F.lit(1).cast("long")), ["source_file"], ["_path", "_block", "_read"])
+    return running_sum(in_order, "_one", "row_no").rows().select("source_file", "row_no", *BAR_COLUMNS)
 
 
 def parse_exports(lines: DataFrame) -> DataFrame:

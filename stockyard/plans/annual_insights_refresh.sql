@@ -70,7 +70,7 @@ WITH b AS (
   FROM new_history
 ), g AS (
   SELECT stock_symbol, year,
-         avg(close) AS annual_avg_price, stddev_samp(close) AS annual_volatility,
+         CASE WHEN count(close) = count(TRY_CAST(close AS DECIMAL(28,10))) THEN CAST(sum(TRY_CAST(close AS DECIMAL(28,10))) AS DOUBLE) / count(close) ELSE avg(close) END AS annual_avg_price, stddev_samp(close) AS annual_volatility,
          max(close) AS annual_max_price, min(close) AS annual_min_price,
          avg(volume) AS avg_volume,
          CAST(count_if(close > open) AS INTEGER) AS days_price_up,
@@ -81,9 +81,9 @@ WITH b AS (
   FROM b GROUP BY stock_symbol, year
 )
 SELECT stock_symbol, year, annual_avg_price, annual_volatility, annual_max_price, annual_min_price,
-       annual_max_price - annual_min_price AS price_range, avg_volume, days_price_up, days_price_down,
-       CASE WHEN first_close <> 0 THEN (last_close - first_close) / first_close END AS annual_cumulative_return,
-       last_close - first_close AS annual_end_performance, last_traded_date
+       coalesce(CAST(TRY_CAST(annual_max_price AS DECIMAL(28,10)) - TRY_CAST(annual_min_price AS DECIMAL(28,10)) AS DOUBLE), annual_max_price - annual_min_price) AS price_range, avg_volume, days_price_up, days_price_down,
+       CASE WHEN first_close <> 0 THEN coalesce(CAST(TRY_CAST(last_close AS DECIMAL(28,10)) - TRY_CAST(first_close AS DECIMAL(28,10)) AS DOUBLE), last_close - first_close) / first_close END AS annual_cumulative_return,
+       coalesce(CAST(TRY_CAST(last_close AS DECIMAL(28,10)) - TRY_CAST(first_close AS DECIMAL(28,10)) AS DOUBLE), last_close - first_close) AS annual_end_performance, last_traded_date
 FROM g
 
 ), r AS (

@@ -31,3 +31,8 @@ def history_training_features(spark: SparkSession, data_dir: str, whole_table: b
 
 def history_training_features_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_training_features(spark, data_dir, whole_table=True)
+
+
+def history_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50-day and 200-day moving averages of every symbol's close."""
+    return features.moving_averages(read_table(spark, data_dir, "bar_history"))

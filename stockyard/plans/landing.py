@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockyard.functions.columns import packed_order
 from stockyard.operators import features, history, landing
@@ -11,7 +12,8 @@ from stockyard.operators.insights import annual_insights
 from stockyard.operators.joins import one_row
 from stockyard.operators.scan import sort_rows
 from stockyard.schemas import FEATURE_COLUMNS, RAW_BARS
-from stockyard.session import read_table
+from stockyard.session import new_work_dir, read_table
+from stockyard.sources.versions import Change, read_current
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,20 +91,55 @@ def bulk_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
-def load_exports_into_raw(spark: SparkSession, lines: DataFrame, raw_path: str, quarantine_path: str) -> int:
-    """Append loadable export lines to the raw table and quarantine the rest.
+#: The stored raw table also says which line a loaded row came from.
+LOADED_BARS = T.StructType([*RAW_BARS.fields, T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType())])
+QUARANTINE = "source_file STRING, line_no INT, reason STRING"
 
-    Fails when there is no export file at all.  Returns the rows appended.
+
+def start_raw_store(spark: SparkSession, raw: DataFrame, folder: str) -> None:
+    """Store raw bars that did not come from landed files."""
+    change = Change(spark, folder)
+    change.add("raw_bars", raw.select(*RAW_BARS.names, F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("int").alias("line_no")))
+    change.commit()
+
+
+def load_exports(spark: SparkSession, lines: DataFrame, folder: str) -> None:
+    """Append loadable export lines to the stored raw table and quarantine the rest.
+
+    Both become visible by one commit: a stop leaves neither.  Fails when there is no export file at all.
     """
-    exports = landing.files_under(lines, landing.EXPORT_PREFIX)
-    if exports.isEmpty():
+    if landing.files_under(lines, landing.EXPORT_PREFIX).isEmpty():
         raise FileNotFoundError("no bulk-export CSV files to load")
-    raw = spark.read.parquet(raw_path)
-    loaded, quarantine = bulk_load(lines, raw)
-    loaded = loaded.select(*RAW_BARS.fieldNames()).checkpoint()
-    loaded.write.mode("append").parquet(raw_path)
-    quarantine.write.mode("append").parquet(quarantine_path)
-    return loaded.count()
+    loaded, quarantine = bulk_load(lines, read_current(spark, folder, "raw_bars", LOADED_BARS))
+    change = Change(spark, folder)
+    change.add("raw_bars", loaded.select(*LOADED_BARS.names))
+    change.add("quarantine", quarantine)
+    change.commit()
+
+
+def bulk_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export files into a copy of the raw table and count each file's lines in table and quarantine."""
+    folder = new_work_dir(spark, "bulk-load")
+    lines = _lines(spark, data_dir)
+    start_raw_store(spark, read_table(spark, data_dir, "stock_bars_raw"), folder)
+    load_exports(spark, lines, folder)
+    count = lambda rows, name: rows.groupBy("source_file").agg(F.count("*").alias(name))
+    files = landing.files_under(lines, landing.EXPORT_PREFIX).groupBy("source_file")
+    report = files.agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
+    report = report.join(count(read_current(spark, folder, "raw_bars", LOADED_BARS), "loaded"), "source_file", "left")
+    report = report.join(count(read_current(spark, folder, "quarantine", QUARANTINE), "quarantined"), "source_file", "left")
+    return report.na.fill(0, ["loaded", "quarantined"])
+
+
+def write_cleaned_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned yearly files as sorted CSV and read them back, rows numbered."""
+    folder = new_work_dir(spark, "cleaned-files")
+    lines = _lines(spark, data_dir)
+    change = Change(spark, folder)
+    checks = landing.header_checks(landing.files_under(lines, landing.YEARLY_PREFIX))
+    landing.write_cleaned_files(change, landing.clean_yearly_files(lines), checks)
+    change.commit()
+    return landing.read_cleaned_files(spark, folder)
 
 
 def scoring_features(spark: SparkSession, data_dir: str, file_order: bool = False) -> DataFrame:

@@ -20,7 +20,9 @@ def read_partitions(spark: SparkSession, path: str, years: Sequence[int], schema
     table's year partitions, so other years are not read at all."""
     try:
         stored = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return stored.where(F.col("year").isin(list(years)))
 

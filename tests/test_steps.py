@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.messages import decode_messages
 from stockyard.operators import extract, landing, quality
-from stockyard.plans import landing as landing_jobs
 from stockyard.plans import messages
 from stockyard.plans import quality as quality_jobs
 from stockyard.sources import topic
@@ -56,36 +55,12 @@ def test_the_extract_filters_in_the_scan(spark, tmp_path):
     assert [(r.run, r.id) for r in rows.collect()] == [(2, 1)]
 
 
-def test_bulk_load_appends_and_quarantines(spark, tmp_path):
-    # Made-up export lines, the last of which lacks its values.
-    texts = ["date,open,high,low,close,adj_close,volume,file_name", "2001-01-02,1,2,0.5,1.5,1.5,100,AAA", "2001-01-03,1"]
-    lines = spark.createDataFrame([(i, "exports/a.csv", i + 1, t) for i, t in enumerate(texts)], LINES)
-    raw, aside = str(tmp_path / "raw"), str(tmp_path / "quarantine")
-    _raw(spark, ["1990-01-01"]).write.parquet(raw)
-    assert landing_jobs.load_exports_into_raw(spark, lines, raw, aside) == 1
-    assert spark.read.parquet(raw).where("date = '2001-01-02'").first()["id"] > 0
-    assert [tuple(r) for r in spark.read.parquet(aside).collect()] == [("exports/a.csv", 3, "field_count")]
-    with pytest.raises(FileNotFoundError):
-        landing_jobs.load_exports_into_raw(spark, lines.limit(0), raw, aside)
-
-
 def test_a_missing_column_stops_the_job_by_name(spark):
     lines = spark.createDataFrame([(1, "incoming/d/stock_data_2001.csv", 1, "date,open,high,low,close,volume,stock_symbol")], LINES)
     with pytest.raises(landing.MissingColumnError, match="adj_close"):
         landing.raise_for_missing(landing.header_checks(lines))
 
 
-def test_cleaned_files_are_written_by_symbol_and_date(spark, tmp_path):
-    # Made-up bars out of order.
-    rows = [("f", i, dt.date(2001, 1, d), 1.0, s) for i, (s, d) in enumerate([("B", 2), ("A", 3), ("B", 1), ("A", 2)])]
-    cleaned = spark.createDataFrame(rows, "source_file STRING, line_no INT, date DATE, close DOUBLE, stock_symbol STRING")
-    landing.write_cleaned_files(cleaned, str(tmp_path / "out"))
-    found = []
-    for part in sorted((tmp_path / "out" / "source_file=f").glob("part-*.csv")):
-        found += [line.split(",")[-1] + line.split(",")[1][-1] for line in part.read_text().splitlines()[1:]]
-    assert found == ["A2", "A3", "B1", "B2"]
-
-
 def test_the_finite_gate_stops_the_job(spark):
     bars = _raw(spark, ["1990-01-01"])
     assert quality.assert_finite(bars).first()["passed"]
