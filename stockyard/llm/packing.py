@@ -26,6 +26,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Pieces packed at once: a level's groups hold about so many items.
 GROUP_ITEMS = 200_000
+#: Text encoded at once; an executor's workers each hold so much, its words and its ids.
+ENCODED_BYTES = 4 << 20
 #: A sequence with at most this share free is emitted below the last level.
 NEARLY_FULL = 0.004
 #: Most underfull sequences that a group passes on; the fullest of the rest are emitted.
@@ -74,7 +76,7 @@ def encoded_pieces(docs: DataFrame, path: str, capacity: int = SEQUENCE_TOKENS,
     """
 
     def encode(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=ENCODED_BYTES):
             ids, offsets = encoder(path).encode(batch.column("text"), end_id)
             docs_of, pieces, starts, lengths = [], [], [], []
             for row, (begin, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):

@@ -2,7 +2,8 @@
 
 The tokenizers used here split at white space before they merge symbols, so a
 text's ids are the ids of its words, one after another.  Words repeat, so a
-worker encodes each once and looks the others up.
+worker encodes each once and looks the others up, by 64-bit hashes: a worker
+outlives its task, so what it keeps must be small.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from stockyard.llm.words import split_words
+from stockyard.llm.words import split_words, word_hashes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Distinct words that a worker keeps encoded; past that it starts afresh.
@@ -32,6 +33,29 @@ def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
+class _Numbers:
+    """Numbers kept by 64-bit key in sorted arrays; 16 bytes each."""
+
+    def __init__(self):
+        self._keys = np.zeros(0, np.uint64)
+        self._values = np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, -1 where it is not known."""
+        if not len(self._keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return np.where(self._keys[at] == keys, self._values[at], -1)
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        keys, values = np.concatenate([self._keys, keys]), np.concatenate([self._values, values])
+        order = np.argsort(keys, kind="stable")
+        self._keys, self._values = keys[order], values[order]
+
+
 class WordEncoder:
     """Encodes columns of text; equal to encoding each text whole, without special tokens.
 
@@ -78,8 +102,8 @@ class WordEncoder:
 
     def _clear(self) -> None:
         #: word -> 3 * number of its form + (0, or 1 for a closing comma, 2 for a stop)
-        self._known: dict[str, int] = {}
-        self._forms: dict[str, int] = {}
+        self._known = _Numbers()
+        self._forms = _Numbers()
         self._starts = np.zeros(0, np.int64)
         self._lengths = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
@@ -103,9 +127,9 @@ class WordEncoder:
             return self._encoded(forms)
         return ids, np.diff(ends, prepend=-1)
 
-    def _learn(self, words: list[str]) -> None:
-        """Add words that are not known yet."""
-        slots, letters, others = [], {}, {}
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Encode words that are not known yet; returns their numbers."""
+        forms, plains, places, signs = {}, [], [], []
         if self._cuts_signs:
             self._find_unsafe(words)
         for word in words:
@@ -114,27 +138,38 @@ class WordEncoder:
             plain = safe and form.isalpha()
             if safe and not plain and self._cuts_signs and form[-1] in ",." and form[:-1].isalpha():
                 form, sign, plain = form[:-1], 1 + (form[-1] == "."), True
-            if form not in self._forms:
-                (letters if plain else others)[form] = None
-            slots.append((form, sign))
-        parts = [encode(list(new)) for encode, new in ((self._encoded_letters, letters), (self._encoded, others)) if new]
-        self._forms.update(zip(chain(letters, others), count(len(self._forms))))
-        if parts:
-            lengths = np.concatenate([part[1] for part in parts])
-            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
-            self._lengths = np.concatenate([self._lengths, lengths])
-            self._ids = np.concatenate([self._ids, *(part[0] for part in parts)])
-        self._known.update((word, 3 * self._forms[form] + sign) for word, (form, sign) in zip(words, slots))
+            place = forms.setdefault(form, len(forms))
+            if place == len(plains):
+                plains.append(plain)
+            places.append(place)
+            signs.append(sign)
+        listed, plains = list(forms), np.array(plains, bool)
+        keys = word_hashes(listed)
+        numbers = self._forms.find(keys)
+        for encode, chosen in ((self._encoded_letters, plains), (self._encoded, ~plains)):
+            new = np.flatnonzero((numbers < 0) & chosen)
+            if len(new):
+                ids, lengths = encode([listed[i] for i in new])
+                numbers[new] = len(self._starts) + np.arange(len(new))
+                self._forms.add(keys[new], numbers[new])
+                self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
+                self._lengths = np.concatenate([self._lengths, lengths])
+                self._ids = np.concatenate([self._ids, ids])
+        return 3 * numbers[places] + np.array(signs)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by `end_id`, and the offsets at which texts start."""
         words = split_words(texts)
         if len(self._known) + len(words.vocabulary) > self._kept_words:
             self._clear()
-        new = [w for w in words.vocabulary if w not in self._known]
+        keys = word_hashes(words.vocabulary)
+        numbers = self._known.find(keys)
+        new = np.flatnonzero(numbers < 0)
         for at in range(0, len(new), LEARNT_WORDS):
-            self._learn(new[at : at + LEARNT_WORDS])
-        form, sign = np.divmod(np.fromiter(map(self._known.__getitem__, words.vocabulary), np.int64, len(words.vocabulary)), 3)
+            part = new[at : at + LEARNT_WORDS]
+            numbers[part] = self._learn([words.vocabulary[i] for i in part])
+        self._known.add(keys[new], numbers[new])
+        form, sign = np.divmod(numbers, 3)
         starts, sign = self._starts[form][words.index], sign[words.index]
         lengths = self._lengths[form][words.index] + (sign > 0)
         before = np.concatenate([[0], np.cumsum(lengths)])
