@@ -22,6 +22,8 @@ from stockyard.session import read_table
 
 END_ID = 2
 #: First symbol that stands for a pair; token ids lie below it.
+#: Text of a block, which has rules of its own.
+BLOCK_BYTES = 12 << 20
 FIRST_RULE = 50_000
 #: Rounds of replacement, and rules added by a round at most.
 ROUNDS = 4
@@ -124,7 +126,7 @@ def write_ids(docs: DataFrame, folder: str, path: str | None = None, end_id: int
 
     def encode(batches):
         shard = TaskContext.get().partitionId()
-        for block, batch in enumerate(text_slices(batches)):
+        for block, batch in enumerate(text_slices(batches, limit=BLOCK_BYTES)):
             ids, offsets = encoder(path).encode(batch.column("text"), end_id)
             doc_tokens = np.diff(offsets)
             symbols, doc_symbols, rules = compress(ids, doc_tokens)

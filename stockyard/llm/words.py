@@ -7,6 +7,7 @@ work on whole Arrow batches inside Spark tasks; memory is bounded by
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xD6E8FEB86659FD93)
 
@@ -29,6 +30,14 @@ class Words:
     offsets: np.ndarray
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: a Python worker outlives its task, and the next stage shares the executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library keeps it otherwise
+    if trim:
+        trim(0)
+
+
 def text_slices(batches, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about `limit` bytes of text, one row at least."""
     for batch in batches:
@@ -39,6 +48,7 @@ def text_slices(batches, column: str = "text", limit: int = SLICE_BYTES) -> Iter
             end = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    give_back_memory()
 
 
 def split_words(texts: pa.Array) -> Words:
