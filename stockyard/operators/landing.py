@@ -8,7 +8,7 @@ forward fill is a range-partitioned scan per (file, symbol) in line order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +75,17 @@ def raise_for_missing(checks: DataFrame) -> None:
         raise MissingColumnError(f"Column {bad['missing_column']} is missing from {bad['source_file']}")
 
 
-def data_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def plain_fields(line: Column) -> Column:
+    """The fields of a line that is split by commas and never quoted."""
+    return F.split(line, ",", -1)
+
+
+def data_fields(lines: DataFrame, headers: DataFrame, split: Callable[[Column], Column] = plain_fields) -> DataFrame:
     """Data lines (line_no > 1) with their split fields and their file's header.
 
     Adds ``fields_match``: the line has exactly as many fields as the header.
     """
-    data = lines.where(F.col("line_no") > 1).withColumn("fields", F.split("line", ",", -1))
+    data = lines.where(F.col("line_no") > 1).withColumn("fields", split(F.col("line")))
     joined = data.join(small_side(headers.select("source_file", "header")), on="source_file")
     return joined.withColumn("fields_match", F.size("fields") == F.size("header"))
 
@@ -104,18 +109,23 @@ def bar_values(symbol_field: str = "stock_symbol") -> list[Column]:
 
 
 def clean_yearly_files(
-    lines: DataFrame, per_symbol: bool = True, prefix: str = YEARLY_PREFIX, partitions: int | None = None
+    lines: DataFrame,
+    per_symbol: bool = True,
+    prefix: str = YEARLY_PREFIX,
+    partitions: int | None = None,
+    split: Callable[[Column], Column] = plain_fields,
 ) -> DataFrame:
     """Validate, parse and clean the landed yearly files.
 
     Files missing a required column are left out whole (see header_checks).
     Lines with no date or an empty symbol are dropped; then each null number
     takes the last non-null value of its column from an earlier kept line of
-    the same file and symbol (``per_symbol``) or of the same file.
+    the same file and symbol (``per_symbol``) or of the same file.  ``split``
+    cuts a line into its fields.
     """
     yearly = files_under(lines, prefix)
     checks = header_checks(yearly, BAR_COLUMNS).where(F.col("missing_column").isNull())
-    rows = data_fields(yearly, checks).where("fields_match")
+    rows = data_fields(yearly, checks, split).where("fields_match")
     bars = rows.select(*bar_values()).where(
         F.col("date").isNotNull() & F.col("stock_symbol").isNotNull() & (F.col("stock_symbol") != "")
     )
