@@ -135,44 +135,43 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int = SEED) -> DataFrame:
     return nodes
 
 
-def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = SEED, **how) -> DataFrame:
-    """Add size, source_size, target and `shards` to documents.
+def _key(source: str) -> Column:
+    """The source as text that is never null, to join and group by."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
 
-    `shards` (array) names the shard of each copy that the mix takes; an
-    empty one leaves the document out.  Needs doc_id, text and source, keeps
-    all other columns; null texts have size 0, null sources are one source.
-    Documents of size 0 are in the mix once when any pass takes them.
+
+def _planned(docs: DataFrame, block_words: int, shard_words: int, seed: int, **how) -> DataFrame:
+    """`docs` with _size, _source_size, _target and _shards.
+
+    Texts are shuffled once, by source and slice; all that is joined to them has a row for each slice.
     """
-    sized = docs.withColumns({"_size": word_count(F.col("text")), "_order": F.xxhash64(F.lit(seed), "doc_id", "source")})
+    sized = docs.withColumns(
+        {"_size": word_count(F.col("text")), "_order": F.xxhash64(F.lit(seed), "doc_id", "source"), "_source": _key("source")}
+    )
     sized = sized.withColumn("_slice", F.pmod(F.shiftrightunsigned("_order", 20), F.lit(SLICES)))
-    slices = stored(sized.groupBy("source", "_slice").agg(F.sum("_size").alias("_held")), "slices")
-    sums = slices.groupBy("source").agg(F.sum("_held").alias("source_size"))
+    slices = stored(sized.groupBy("source", "_source", "_slice").agg(F.sum("_size").alias("_held")), "slices")
+    targets = source_targets(slices.groupBy("source").agg(F.sum("_held").alias("source_size")), **how)
     targets = stored(
-        source_targets(sums, **how).withColumns(
-            {
-                "_source_id": F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())).cast("long"),
-                "_passes": F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0))).cast("long"),
-                "_blocks": F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / block_words),
-            }
-        ).withColumn("_rest", F.col("target") - F.col("_passes") * F.col("source_size")),
+        targets.select(
+            _key("source").alias("_source"),
+            F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())).cast("long").alias("_source_id"),
+            F.col("source_size").alias("_source_size"),
+            F.col("target").alias("_target"),
+            F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0))).cast("long").alias("_passes"),
+            F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / block_words).alias("_blocks"),
+        ).withColumn("_rest", F.col("_target") - F.col("_passes") * F.col("_source_size")),
         "targets",
     )
-    slice_start = F.sum("_held").over(Window.partitionBy("source").orderBy("_slice")) - F.col("_held")
-    starts = slices.select("source", "_slice", slice_start.alias("_start")).join(
-        targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))
-    )
-    # Slices and sources are small tables, so documents meet them where their slice is summed.
-    in_slice = Window.partitionBy("source", "_slice").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = sized.withColumn("_within", F.sum("_size").over(in_slice))
-    keys = starts.select(F.col("source").alias("_s2"), F.col("_slice").alias("_slice2"), *[c for c in starts.columns if c not in ("source", "_s", "_slice")])
-    placed = placed.join(keys, F.col("source").eqNullSafe(F.col("_s2")) & (F.col("_slice") == F.col("_slice2")))
+    slice_start = F.sum("_held").over(Window.partitionBy("_source").orderBy("_slice")) - F.col("_held")
+    starts = slices.select("_source", "_slice", "_held", slice_start.alias("_start")).join(targets, "_source")
+    in_slice = Window.partitionBy("_source", "_slice").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = sized.withColumn("_within", F.sum("_size").over(in_slice)).join(starts.drop("_held"), ["_source", "_slice"])
     end = F.col("_start") + F.col("_within")
-    placed = placed.withColumns(
-        {
-            "_more": (end <= F.col("_rest")) & (F.col("_size") > 0),
-            "_block": F.least(F.floor((end - F.col("_size")) / block_words), F.col("_blocks") - 1),
-        }
-    )
+
+    def block(at: Column) -> Column:
+        return F.least(F.floor(at / block_words), F.col("_blocks") - 1)
+
+    placed = placed.withColumns({"_more": (end <= F.col("_rest")) & (F.col("_size") > 0), "_block": block(end - F.col("_size"))})
 
     # The last part of a pass ends inside a document: one more is chosen to come closest to the target.
     left_out = placed.where("not _more and _size > 0 and _rest > 0").select("_source_id", "_rest", "_size", "_order", "doc_id")
@@ -192,10 +191,10 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int =
     # Blocks of all passes are numbered on; the quota of a source is how many of them the mix touches.
     part = F.coalesce(F.col("_last") + 1, F.lit(0)) + F.when(F.col("_best_id").isNotNull(), 1).otherwise(0)
     quotas = targets.join(reached, "_source_id").join(best, "_source_id", "left").select(
-        "_source_id", (F.col("_passes") * F.col("_blocks") + part).alias("quota"), "target"
+        "_source_id", (F.col("_passes") * F.col("_blocks") + part).alias("quota"), "_target"
     )
     quotas = stored(quotas.withColumnRenamed("_source_id", "source_id"), "totals")
-    mixed = quotas.agg(F.sum("target")).first()[0] or 0
+    mixed = quotas.agg(F.sum("_target")).first()[0] or 0
     levels = max(0, round(mixed / shard_words) - 1).bit_length()
     leaves = split_quotas(quotas.where("quota > 0"), levels, seed)
     upto = F.sum("quota").over(Window.partitionBy("source_id").orderBy("shard"))
@@ -203,27 +202,44 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int =
         "source_id", "shard", F.explode(F.sequence(F.col("_upto") - F.col("quota"), F.col("_upto") - 1)).alias("number")
     )
     dealt = dealt.join(targets.select(F.col("_source_id").alias("source_id"), "_blocks", "_passes"), "source_id")
-    # The extra document's block comes last in its source, whatever its place in the permutation.
-    total = F.max("number").over(Window.partitionBy("source_id"))
-    dealt = dealt.withColumn("_final", F.max_by("shard", "number").over(Window.partitionBy("source_id")))
     by_block = dealt.groupBy("source_id", (F.col("number") % F.col("_blocks")).alias("_block")).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("number", "shard"))), lambda x: x["shard"]).alias("_shards"),
+        F.transform(F.sort_array(F.collect_list(F.struct("number", "shard"))), lambda x: x["shard"]).alias("_taken_by"),
     )
-    finals = dealt.groupBy("source_id").agg(F.first("_final").alias("_final"))
-    per_source = finals.join(best.withColumnRenamed("_source_id", "source_id"), "source_id", "left")
-    out = placed.join(by_block.withColumnRenamed("source_id", "_source_id"), ["_source_id", "_block"], "left").join(
-        per_source.withColumnRenamed("source_id", "_source_id"), "_source_id", "left"
+    # A slice holds a stretch of its source's blocks.
+    held = starts.select("_source", "_slice", F.col("_source_id").alias("source_id"), F.explode(
+        F.sequence(block(F.col("_start")), block(F.col("_start") + F.col("_held")))
+    ).alias("_block"))
+    by_slice = held.join(by_block, ["source_id", "_block"]).groupBy("_source", "_slice").agg(
+        F.map_from_entries(F.collect_list(F.struct("_block", "_taken_by"))).alias("_dealt")
     )
+    # The extra document's block comes last in its source, whatever its place in the permutation.
+    finals = dealt.groupBy("source_id").agg(F.max_by("shard", "number").alias("_final")).withColumnRenamed("source_id", "_source_id")
+    out = placed.join(by_slice, ["_source", "_slice"], "left").join(finals.join(best, "_source_id", "left"), "_source_id", "left")
+    taken_by = F.try_element_at("_dealt", F.col("_block"))
     none = F.array().cast("array<long>")
-    passes = F.slice(F.coalesce("_shards", none), F.lit(1), F.col("_passes").cast("int") + F.col("_more").cast("int"))
+    passes = F.slice(F.coalesce(taken_by, none), F.lit(1), F.col("_passes").cast("int") + F.col("_more").cast("int"))
     extra = (F.col("_best_id") == F.col("doc_id")) & (F.col("_best_order") == F.col("_order")) & ~F.col("_more")
     shards = F.concat(passes, F.when(extra, F.array("_final")).otherwise(none))
-    return out.select(*docs.columns, F.col("_size").alias("size"), "source_size", "target", shards.alias("shards"))
+    return out.select(*docs.columns, "_size", "_source_size", "_target", shards.alias("_shards"))
+
+
+def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = SEED, **how) -> DataFrame:
+    """Add size, source_size, target and `shards` to documents, in place of columns of these names.
+
+    `shards` (array) names the shard of each copy that the mix takes; an
+    empty one leaves the document out.  Needs doc_id, text and source, keeps
+    all other columns; null texts have size 0, null sources are one source.
+    Documents of size 0 are in the mix once when any pass takes them.
+    """
+    added = {"size": "_size", "source_size": "_source_size", "target": "_target", "shards": "_shards"}
+    planned = _planned(docs, block_words, shard_words, seed, **how)
+    return planned.select(*[c for c in docs.columns if c not in added], *[F.col(c).alias(name) for name, c in added.items()])
 
 
-def mix_documents(docs: DataFrame, **how) -> DataFrame:
+def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = SEED, **how) -> DataFrame:
     """The mixed documents, repeats included, with the columns of `docs`: shard after shard, each shuffled."""
-    copies = plan_mix(docs, **how).select(*docs.columns, F.posexplode("shards").alias("_copy", "_shard"))
+    planned = _planned(docs, block_words, shard_words, seed, **how)
+    copies = planned.select(*docs.columns, F.posexplode("_shards").alias("_copy", "_shard"))
     order = F.xxhash64(F.lit(SEED + 1), "doc_id", "_copy")
     dealt = copies.repartition("_shard", F.pmod(order, F.lit(16)))
     return dealt.sortWithinPartitions("_shard", order).select(*docs.columns)

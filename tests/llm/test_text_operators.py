@@ -173,6 +173,10 @@ def test_mix_meets_its_targets(spark, no_docs):
     assert len({s for r in plan for s in r.shards}) == 8
     assert mixing.mix_documents(docs).count() == sum(len(r.shards) for r in plan)
     assert mixing.mix_documents(no_docs).count() == 0
+    clashing = docs.withColumns({c: F.lit(c) for c in ("size", "target", "shards", "source_size")})
+    assert {r["target"] for r in mixing.mix_documents(clashing).collect()} == {"target"}
+    again = mixing.plan_mix(clashing, block_words=50, shard_words=1000)
+    assert sorted(r.size * len(r.shards) for r in again.collect()) == sorted(r.size * len(r.shards) for r in plan)
 
 
 def test_split_quotas_share_everything_evenly(spark):
