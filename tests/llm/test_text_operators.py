@@ -130,6 +130,39 @@ def test_near_duplicates_match_brute_force(docs, texts, no_docs):
     assert duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_of_a_large_group_match_brute_force(spark, monkeypatch):
+    """Copies edited more and more: many pairs lie just below the threshold, and buckets are cut into small blocks."""
+    monkeypatch.setattr(duplicates, "BLOCK", 7)
+    monkeypatch.setattr(duplicates, "LEADERS", 1)
+    random = np.random.default_rng(8)
+    base = _sentence(9, 160).split()
+    edited = []
+    for i in range(150):
+        words = list(edited[random.integers(len(edited))] if i % 3 else base)
+        for at in random.choice(len(words), random.integers(1, 9), replace=False):
+            words[at] = f"w{i}x{at}"
+        edited.append(words)
+    sets = [{tuple(w[a : a + 4]) for a in range(len(w) - 3)} for w in edited]
+    group = list(range(len(sets)))
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            if group[a] != group[b] and 100 * len(one & other) >= 80 * len(one | other):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 3 < len(set(group)) < 140
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(edited)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in duplicates.near_duplicates(table, size=4).collect()}
+    assert got == dict(enumerate(group))
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    first, second = _sentence(20), _sentence(21)
+    rows = [(1, first, "a"), (1, second, "b"), (1, second, "b"), (2, second + " more", "c"), (3, None, "d"), (3, None, "d"), (None, first, "e")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, node string")
+    left = sorted((r.node for r in duplicates.without_duplicates(table).collect()))
+    assert left == ["a", "b", "d", "e"]
+
+
 def test_one_of_repeated_rows_stays(docs):
     left = duplicates.without_duplicates(docs.unionByName(docs))
     assert sorted(r.doc_id for r in left.collect()) == [1, 4, 5, 6, 7, 8, 10, 11, 12]
