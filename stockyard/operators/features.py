@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import null_double, is_infinite, nan_to_null, year_of
-from stockyard.operators.scan import FRAME_ROWS, SortedRows, fill_forward, moving_frames, running_sum, sort_rows
+from stockyard.operators.scan import FRAME_ROWS, SortedRows, fill_forward, moving_frames, running_max, running_sum, sort_rows
 from stockyard.schemas import FEATURE_COLUMNS, LABEL_COLUMN, PRICE_COLUMNS
 
 
@@ -95,6 +95,32 @@ def moving_averages(
     return rows.withColumns(means).where(own).select("stock_symbol", "date", "close", *means)
 
 
+def max_drawdown(history: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per symbol the deepest fall of adj_close from an earlier peak, with the days of peak, trough and recovery.
+
+    Only finite prices above 0 on dated rows count; of several rows for a day
+    the one with the greatest row_id does.  The three days are null for a
+    symbol that never fell, and the recovery is null until it happens.
+    """
+    priced = history.where("stock_symbol IS NOT NULL AND date IS NOT NULL AND adj_close > 0")
+    priced = priced.where(~F.isnan("adj_close") & ~is_infinite("adj_close"))
+    days = priced.groupBy("stock_symbol", "date").agg(F.max_by("adj_close", "row_id").alias("price"))
+    days = days.withColumn("_day", F.struct("price", "date"))
+    in_order = running_max(sort_rows(days, ["stock_symbol"], ["date"], partitions), "_day", "peak").rows()
+    fall = F.struct((F.col("price") / F.col("peak.price") - 1).alias("depth"), "date", "peak")
+    deepest = in_order.groupBy("stock_symbol").agg(F.min(fall).alias("fall")).checkpoint()
+    later = in_order.select("stock_symbol", "date", "price").join(deepest.where("fall.depth < 0"), "stock_symbol")
+    recovered = later.where("date > fall.date AND price >= fall.peak.price").groupBy("stock_symbol").agg(F.min("date").alias("recovery_date"))
+    fell = F.col("fall.depth") < 0
+    return deepest.join(recovered, "stock_symbol", "left").select(
+        "stock_symbol",
+        F.col("fall.depth").alias("max_drawdown"),
+        F.when(fell, F.col("fall.peak.date")).alias("peak_date"),
+        F.when(fell, F.col("fall.date")).alias("trough_date"),
+        "recovery_date",
+    )
+
+
 def annual_features(rows: DataFrame, group: Sequence[str], label_order: Column | None = None) -> DataFrame:
     """Nine annual features per group (and the label when ``label_order`` is given).
 

@@ -105,6 +105,14 @@ def running_sum(s: SortedRows, value: str, name: str) -> SortedRows:
     return s.with_frame(joined.withColumn(name, total).drop("_carry"))
 
 
+def running_max(s: SortedRows, value: str, name: str) -> SortedRows:
+    """Add ``name``: the greatest ``value`` of the segment up to this row."""
+    local = s.frame.withColumn(name, F.max(value).over(_window(s).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    summary = s.frame.groupBy(_PART, *s.segment).agg(F.max(value).alias("_greatest"))
+    joined = _with_carry(s, local, summary, {"_carry": F.max("_greatest")})
+    return s.with_frame(joined.withColumn(name, F.greatest(name, "_carry")).drop("_carry"))
+
+
 def moving_frames(s: SortedRows, rows_before: int, frame_rows: int = FRAME_ROWS) -> tuple[DataFrame, WindowSpec, Column]:
     """Cut long segments so that a frame of ``rows_before`` earlier rows fits in one task.
 

@@ -36,3 +36,8 @@ def history_training_features_whole_table(spark: SparkSession, data_dir: str) ->
 def history_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50-day and 200-day moving averages of every symbol's close."""
     return features.moving_averages(read_table(spark, data_dir, "bar_history"))
+
+
+def history_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's deepest fall over its whole history."""
+    return features.max_drawdown(read_table(spark, data_dir, "bar_history"))
