@@ -1,6 +1,8 @@
 import pytest
 
+from stockyard.operators import landing as landed
 from stockyard.plans import landing
+from stockyard.schemas import BAR_COLUMNS, LANDING_LINES
 from tests.oracle import assert_same, duck, reference_sql
 
 CASES = [
@@ -47,3 +49,11 @@ def test_every_export_line_is_loaded_or_quarantined_once(spark):
     assert min(got.values()) > 7 and len(set(got.values())) == 2
     reasons = {r.line_no: r.reason for r in quarantine.collect()}
     assert reasons == {3: "field_count", 4: "bad_date", 5: "missing_file_name", 6: "missing_value"}
+
+
+def test_a_line_is_parsed_once(spark, capsys):
+    # Made-up lines.  The condition on the date must not parse it a second time.
+    lines = spark.createDataFrame([(1, "incoming/a.csv", 1, ",".join(BAR_COLUMNS)), (2, "incoming/a.csv", 2, "2020-01-02,1,2,1,2,2,10,AB")], LANDING_LINES)
+    rows = landed.data_fields(lines, landed.header_checks(lines))
+    landed.bar_values(rows).where("date IS NOT NULL").explain()
+    assert capsys.readouterr().out.count("yyyy/M/d") == 1
