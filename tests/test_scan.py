@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockyard.operators import features
-from stockyard.operators.scan import fill_forward, global_positions, moving_frames, running_sum, sort_rows
+from stockyard.operators.scan import fill_forward, global_positions, moving_frames, numbered_rows, running_sum, sort_rows
 from tests.oracle import assert_same, duck, reference_sql
 
 
@@ -63,6 +63,19 @@ def test_fill_and_sum_on_made_up_rows(spark):
     assert got[("b", 1)] == (1.0, None, 2.0)
 
 
+def test_numbered_rows_fill_across_stretches_without_a_sort(spark):
+    rows = [("a", i, v) for i, v in enumerate([None, 2.0, None, None, 5.0, None], 1)] + [("b", 2, 7.0), ("b", 6, None)]
+    df = spark.createDataFrame(rows, "seg string, pos long, v double").coalesce(1)
+    numbered = numbered_rows(df, ["seg"], "pos", partitions=3)
+    assert numbered.frame.select("_part").distinct().count() > 2
+    assert [(r.seg, r.pos) for r in numbered.frame.collect()] == [r[:2] for r in rows]
+    got = {(r.seg, r.pos): (r.v_filled, r.v_prev) for r in fill_forward(numbered, ["v"]).rows().collect()}
+    assert got == {
+        ("a", 1): (None, None), ("a", 2): (2.0, None), ("a", 3): (2.0, 2.0), ("a", 4): (2.0, 2.0),
+        ("a", 5): (5.0, 2.0), ("a", 6): (5.0, 5.0), ("b", 2): (7.0, None), ("b", 6): (7.0, 7.0),
+    }
+
+
 def test_moving_frames_borrow_the_rows_before(spark):
     df = spark.range(0, 500).select((F.col("id") % 50 == 0).alias("seg"), F.col("id").alias("pos"))
     rows, window, own = moving_frames(sort_rows(df, ["seg"], ["pos"], partitions=9), rows_before=3, frame_rows=7)
