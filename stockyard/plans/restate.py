@@ -99,6 +99,6 @@ def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history with the landed files appended, then restate it by the redelivered ones."""
     folder = new_work_dir(spark, "restated")
     stored = read_table(spark, data_dir, "bar_history").select(*HISTORY_COLUMNS)
-    landed = landing.clean_yearly_files(read_table(spark, data_dir, "landing_lines"))
+    landed = landing.clean_yearly_files(read_table(spark, data_dir, "landing_lines")).checkpoint()
     start_store(spark, stored.unionByName(history_ops.appended_bars(landed, stored).select(*HISTORY_COLUMNS)), folder)
     return restate(spark, landing.clean_yearly_files(read_table(spark, data_dir, "redelivered_lines")), folder)

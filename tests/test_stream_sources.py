@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from stockyard.operators import model
 from stockyard.plans import messages
 from stockyard.streaming import merge
+from stockyard.streaming.ingest import number_lines
 
 
 def test_topic_stream_reads_a_folder_of_part_files(spark, sf0001, tmp_path):
@@ -29,3 +30,19 @@ def test_holdout_counts_rows_when_nothing_was_scored(spark):
     split = spark.createDataFrame([(False, 0.5)], f"is_test boolean, {model.LABEL_COLUMN} double")
     scored = spark.createDataFrame([], f"prediction double, {model.LABEL_COLUMN} double")
     assert tuple(model.holdout_errors(split, scored).first()) == (1, 0, None, None)
+
+
+def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark, tmp_path):
+    for name, count in (("a.csv", 700), ("b.csv", 3)):
+        (tmp_path / name).write_text("".join(f"{i}\n" for i in range(1, count + 1)))
+    block_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500b")
+    try:
+        path, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        batch = spark.read.text(str(tmp_path)).select(F.col("value").alias("line"), path.alias("source_file"), path.alias("_path"), block.alias("_block"))
+        assert batch.select("_block").distinct().count() > 3
+        got = number_lines(batch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block_size)
+    assert len(got) == 703
+    assert all(str(r.line_no) == r.line for r in got)
